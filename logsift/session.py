@@ -77,3 +77,16 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
         if st.isFile() and name.endswith(suffix) and not name.startswith((".", "_")):
             out.append(st.getPath().toString())
     return sorted(out)
+
+
+def list_dirs(spark: SparkSession, folder: str) -> list[str]:
+    """Full paths of the sub-folders directly inside ``folder`` (metadata only)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if st.isDirectory() and not name.startswith((".", "_")):
+            out.append(st.getPath().toString())
+    return sorted(out)
