@@ -99,10 +99,6 @@ def native_floor_by_size(spark: SparkSession, root: str) -> DataFrame:
                   F.avg(usd).alias("avg_floor_usd"), F.max(usd).alias("max_floor_usd")))
 
 
-SIZES_ORDER = [F.col("count").desc(), F.col("site_domain").asc_nulls_first(),
-               F.col("wmin").asc_nulls_first(), F.col("hmin").asc_nulls_first()]
-
-
 def run_native_image_sizes(spark: SparkSession, store: LogStore, anchor: str, hours: int,
                            out_path: str, skip_missing: bool = False) -> DataFrame:
     """The scheduled job: ``hours`` file hours from the anchor, written as one TSV, most
@@ -110,11 +106,12 @@ def run_native_image_sizes(spark: SparkSession, store: LogStore, anchor: str, ho
     df = store.read(spark, "native_requests", NATIVE_SLOTS_DDL, hours=hour_window(anchor, 0, hours),
                     skip_missing=skip_missing)
     rep = image_size_counts(ad_slots(df))
-    write_single_sorted_tsv(rep, out_path, [c for c in _order()])
+    write_single_sorted_tsv(rep, out_path, _order())
     return rep
 
 
 def _order():
+    """Most frequent first; ties by site, then sizes, NULLs first."""
     return [F.col("count").desc(), F.col("site_domain").asc_nulls_first(),
             F.col("wmin").asc_nulls_first(), F.col("hmin").asc_nulls_first()]
 
