@@ -4,11 +4,15 @@ Bids and feedback are two file streams, each watermarked on its file hour.  A st
 left outer join pairs a bid of hour H with feedback of the same request id filed from H-1 to
 H+1; the hour range on the watermarked columns lets Spark drop join state older than that
 window, and an unmatched bid is emitted only once the feedback watermark has passed H+1.  The
-pairs are counted per bid hour in ``append`` mode, so each hour is written once, when it closes.
+join emits every pair exactly once (``append`` mode); each micro-batch counts its own pairs per
+bid hour and writes them under its batch id (a replayed batch overwrites its own counts), and
+the report sums those partial counts.
 
 A bounded run ends by writing an end-of-input marker (a row far in the future) into the run's
 own marker folder, which both streams also read: the watermark then passes every hour and the
-last hours close.  A continuously running job needs no marker.
+last hours close.  Marker rows pass every filter (so no scan statistics can skip them) yet can
+never join: the bid marker has no request id and the feedback marker lies far outside every
+bid's window.  A continuously running job needs no marker.
 """
 
 from __future__ import annotations
@@ -28,35 +32,56 @@ END_OF_INPUT = datetime(2999, 1, 1, tzinfo=timezone.utc)
 
 def _stream(spark: SparkSession, folder: str, glob: str, markers: str, ddl: str, delay: str) -> DataFrame:
     schema = schema_of(ddl)
-    data = (spark.readStream.schema(schema).option("pathGlobFilter", glob).parquet(folder)
-            .withColumn("is_marker", F.lit(False)))
-    mark = spark.readStream.schema(schema).parquet(markers).withColumn("is_marker", F.lit(True))
-    return data.unionByName(mark).withWatermark("log_hour", delay).where(~F.col("is_marker"))
+    data = spark.readStream.schema(schema).option("pathGlobFilter", glob).parquet(folder)
+    mark = spark.readStream.schema(schema).parquet(markers)
+    return data.unionByName(mark).withWatermark("log_hour", delay)
 
 
-def status_stream(bids: DataFrame, feedback: DataFrame, pad_hours: int = 1) -> DataFrame:
-    """Streaming bid outcome counts per bid hour (append mode: one row per closed group)."""
+def pair_stream(bids: DataFrame, feedback: DataFrame, pad_hours: int = 1) -> DataFrame:
+    """Streaming bid/feedback pairs with their outcome flags; unmatched bids once their window
+    has closed."""
     b = bid_rows(bids)
     f = feedback_rows(feedback)
     pad = F.expr(f"INTERVAL {int(pad_hours)} HOURS")
     cond = ((F.col("bid_id") == F.col("fb_id"))
             & (F.col("fb_hour") >= F.col("bid_hour") - pad)
             & (F.col("fb_hour") <= F.col("bid_hour") + pad))
-    joined = outcome_flags(b.join(f, cond, "left_outer")).withColumnRenamed("bid_hour", "log_hour")
-    return joined.groupBy(*STATUS_KEYS).agg(F.count(F.lit(1)).alias("count"))
+    return outcome_flags(b.join(f, cond, "left_outer")).withColumnRenamed("bid_hour", "log_hour") \
+        .select(*STATUS_KEYS)
 
 
-def _write_batches(out: str):
+def _write_counts(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        counts = batch.groupBy(*STATUS_KEYS).agg(F.count(F.lit(1)).alias("count"))
+        counts.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
     return write
 
 
-def _mark_end(spark: SparkSession, markers: str, ddl: str) -> None:
-    row = spark.createDataFrame([(END_OF_INPUT,)], "log_hour TIMESTAMP")
-    full = row.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "log_hour" else F.col("log_hour")
-                        for f in schema_of(ddl).fields])
-    full.write.mode("append").parquet(markers)
+def _mark_end(spark: SparkSession, markers: str, ddl: str, values: dict) -> None:
+    """Append one end-of-input row: ``log_hour`` far in the future, ``values`` set, rest NULL."""
+    row = spark.range(1).select(F.lit(END_OF_INPUT).alias("log_hour"))
+    cols = []
+    for f in schema_of(ddl).fields:
+        v = values.get(f.name, F.col("log_hour") if f.name == "log_hour" else None)
+        cols.append((v if v is not None else F.lit(None)).cast(f.dataType).alias(f.name))
+    row.select(*cols).coalesce(1).write.mode("append").parquet(markers)
+
+
+
+def _await_idle_batch(q, timeout_s: float = 600.0) -> None:
+    """Wait until the query has run a batch without input rows after its last data batch."""
+    import time
+    deadline = time.time() + timeout_s
+    while time.time() < deadline:
+        progress = q.recentProgress
+        seen_data = False
+        for p in progress:
+            if p["numInputRows"] > 0:
+                seen_data = True
+            elif seen_data:
+                return
+        time.sleep(0.2)
+    raise TimeoutError("the closing batch did not run")
 
 
 def feedback_status_stream(spark: SparkSession, root: str, delay: str = "2 hours",
@@ -68,17 +93,27 @@ def feedback_status_stream(spark: SparkSession, root: str, delay: str = "2 hours
         spark.createDataFrame([], schema_of(ddl)).write.mode("ignore").parquet(m)
     bids = _stream(spark, root, "bid_requests*.parquet", bid_markers, BIDS_FOR_FEEDBACK_DDL, delay)
     fb = _stream(spark, root, "bid_feedback*.parquet", fb_markers, BID_FEEDBACK_DDL, delay)
-    counts = status_stream(bids, fb)
-
-    def run():
-        q = (counts.writeStream.outputMode("append")
-             .option("checkpointLocation", f"{base}/checkpoint")
-             .foreachBatch(_write_batches(f"{base}/hours"))
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
-
-    run()
-    _mark_end(spark, bid_markers, BIDS_FOR_FEEDBACK_DDL)
-    _mark_end(spark, fb_markers, BID_FEEDBACK_DDL)
-    run()
-    return spark.read.parquet(f"{base}/hours").drop("batch_id")
+    pairs = pair_stream(bids, fb)
+
+    writer = (pairs.writeStream.outputMode("append")
+              .option("checkpointLocation", f"{base}/checkpoint")
+              .foreachBatch(_write_counts(f"{base}/hours")))
+    q = writer.trigger(availableNow=True).start()
+    q.awaitTermination()
+    _mark_end(spark, bid_markers, BIDS_FOR_FEEDBACK_DDL, {"is_bid": F.lit(True)})
+    _mark_end(spark, fb_markers, BID_FEEDBACK_DDL,
+              {"timestamp": F.lit(0), "bid_response_feedback": F.struct(
+                  F.lit(bytearray(b"\x00")).alias("request_id"),
+                  *[F.lit(None).cast(t).alias(n) for n, t in (
+                      ("creative_status_code", "int"), ("cpm_micros", "bigint"),
+                      ("minimum_bid_to_win", "bigint"), ("buyer_creative_id", "string"))])})
+    # The end-of-input batch moves the watermark past every hour; the batch after it, which has
+    # no new rows, closes the remaining hours.
+    q = writer.trigger(processingTime="0 seconds").start()
+    try:
+        q.processAllAvailable()
+        _await_idle_batch(q)
+    finally:
+        q.stop()
+    parts = spark.read.parquet(f"{base}/hours")
+    return parts.groupBy(*STATUS_KEYS).agg(F.sum("count").alias("count"))
