@@ -42,6 +42,7 @@ def write_tsv_reports(df: DataFrame, path: str, report_col: str, order_by: Seque
     Each report is one file with a header, rows in ``order_by`` order (NULLs first) and, with
     ``index``, an unnamed 0-based index column.  Rerunning replaces only the reports whose
     ``report_col`` values are in ``df`` (dynamic partition overwrite); other reports stay.
+    Empty text is written as an empty field, like NULL, so the index column's name is blank.
     """
     part = f"{report_col}_part"
     out = df
@@ -53,7 +54,7 @@ def write_tsv_reports(df: DataFrame, path: str, report_col: str, order_by: Seque
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part)
-        .option("sep", "\t").option("header", True)
+        .option("sep", "\t").option("header", True).option("emptyValue", "")
         .csv(path))
 
 
