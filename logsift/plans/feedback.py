@@ -96,13 +96,13 @@ def feedback_padding_sweep(spark: SparkSession, root: str, max_pad: int = 6) ->
     """For paddings 0..max_pad hours: bid rows, bid rows with a match, and matched pairs.
 
     Bids are first counted per (request id, file hour) and feedback per (request id, file hour),
-    with both sides partitioned by request id so the join needs no further shuffle.  Each bid
-    group is then joined once to all feedback of its id, and every padding is read off the hour
-    offsets in the same pass.
+    with partial aggregation before the shuffle, so repeated rows and NULL ids shrink to one row
+    per hour before anything is joined.  Each bid group is then joined once to all feedback of
+    its id, and every padding is read off the hour offsets in the same pass.
     """
-    bids = (bid_rows(_bids(spark, root)).repartition("bid_id")
+    bids = (bid_rows(_bids(spark, root))
             .groupBy("bid_id", "bid_hour").agg(F.count(F.lit(1)).alias("w")))
-    fb = (feedback_rows(_feedback(spark, root)).where(F.col("fb_id").isNotNull()).repartition("fb_id")
+    fb = (feedback_rows(_feedback(spark, root)).where(F.col("fb_id").isNotNull())
           .groupBy("fb_id", "fb_hour").agg(F.count(F.lit(1)).alias("m")))
     j = bids.join(fb, F.col("bid_id") == F.col("fb_id"), "left")
     off = F.abs(hours_between(F.col("fb_hour"), F.col("bid_hour")))

@@ -122,18 +122,23 @@ def scan_leaf_catalog(spark: SparkSession, root: str) -> DataFrame:
     return a.unionByName(b)
 
 
-def _wide_leaf_stats(df: DataFrame, leaves: Sequence[Leaf], keys: Sequence[str] = ()) -> DataFrame:
-    """Per key group and leaf: rows, records (element count > 0) and elements."""
+def _wide_leaf_stats(df: DataFrame, leaves: Sequence[Leaf], keys: Sequence[str] = (),
+                     filled: bool = False) -> DataFrame:
+    """Per key group and leaf: rows, records (element count > 0) and elements; with ``filled``
+    also whether any row holds a value (the catalog's rule)."""
     parts = []
     for batch in _batches(list(enumerate(leaves))):
-        counts = df.select(*keys, *[element_count(lf).alias(f"n{i}") for i, lf in batch])
+        counts = df.select(*keys, *[element_count(lf).alias(f"n{i}") for i, lf in batch],
+                           *([has_value(lf).alias(f"h{i}") for i, lf in batch] if filled else []))
         agg = counts.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("rows"),
             *[F.count_if(F.col(f"n{i}") > 0).alias(f"r{i}") for i, _ in batch],
             *[F.sum(F.col(f"n{i}")).cast("bigint").alias(f"e{i}") for i, _ in batch],
+            *([F.bool_or(F.col(f"h{i}")).alias(f"f{i}") for i, _ in batch] if filled else []),
         )
         per_leaf = F.array(*[F.struct(F.lit(lf.name).alias("schema1d_name"), F.col(f"r{i}").alias("records"),
-                                      F.coalesce(F.col(f"e{i}"), F.lit(0).cast("bigint")).alias("elements"))
+                                      F.coalesce(F.col(f"e{i}"), F.lit(0).cast("bigint")).alias("elements"),
+                                      *([F.coalesce(F.col(f"f{i}"), F.lit(False)).alias("filled")] if filled else []))
                              for i, lf in batch])
         parts.append(agg.select(*keys, "rows", F.inline(per_leaf)))
     out = parts[0]
@@ -332,19 +337,21 @@ def leaf_profile_by_hour(spark: SparkSession, root: str, table: str = "sparse_re
 
 
 def richness_by_provider(spark: SparkSession, root: str, providers: Sequence[str] = PROVIDERS) -> DataFrame:
-    """Compare providers (tables) by declared, non-empty and filled leaves, density and levels."""
+    """Compare providers (tables) by declared, non-empty and filled leaves, density and levels.
+
+    Per table, one aggregate gives every leaf's filled flag, records and elements, and one
+    distinct pass gives its levels; the providers' plans are unioned into a single job.
+    """
     parts = []
     for table in providers:
         df = _read(spark, root, table)
         leaves = schema_leaves(df.schema)
-        nonempty = sum(_any_per_leaf(df, {i: has_value(lf) for i, lf in enumerate(leaves)}).values())
-        stats = _wide_leaf_stats(df, leaves)
-        levels = levels_of(df)
-        per_leaf = stats.join(levels, "schema1d_name")
+        stats = _wide_leaf_stats(df, leaves, filled=True)
+        per_leaf = stats.join(levels_of(df), "schema1d_name")
         parts.append(per_leaf.agg(
             F.lit(table).alias("provider"),
             F.lit(len(leaves)).alias("declared_leaves"),
-            F.lit(nonempty).alias("nonempty_leaves"),
+            F.count_if(F.col("filled")).cast("int").alias("nonempty_leaves"),
             F.count_if(F.col("records") > 0).cast("int").alias("filled_leaves"),
             F.avg(F.try_divide(F.col("elements").cast("double"), F.col("rows"))).alias("mean_density"),
             F.sum("levels").cast("bigint").alias("total_levels"),
