@@ -7,13 +7,11 @@ repeated feedback rows multiply, exactly as the hourly job counts them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.functions.columns import bucket_others, hex_lower
-from logsift.operators.feedback_join import (
-    bid_rows, feedback_rows, join_feedback, outcome_flags, price_bins,
-)
+from logsift.functions.columns import bucket_others, hex_lower, log10_bin
+from logsift.operators.feedback_join import bid_rows, feedback_rows, join_feedback
 from logsift.sinks.parquet import replace_partitions
 from logsift.sinks.text import write_tsv_reports
 from logsift.sources.datasets import BID_FEEDBACK_DDL, BIDS_FOR_FEEDBACK_DDL, LogStore, read_table
@@ -31,15 +29,56 @@ def _feedback(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "bid_feedback", BID_FEEDBACK_DDL)
 
 
+def _bid_groups(bids: DataFrame, *keys: Column) -> DataFrame:
+    """Bid rows counted per (request id, file hour, keys): copies collapse before any shuffle."""
+    b = bid_rows(bids, *keys)
+    names = [c for c in b.columns if c != "ts_bid"]
+    return b.groupBy(*names).agg(F.count(F.lit(1)).alias("w"))
+
+
+def _feedback_groups(feedback: DataFrame, with_bins: bool = False) -> DataFrame:
+    """Feedback rows counted per (request id, file hour, outcome flags[, price bins])."""
+    f = feedback_rows(feedback).where(F.col("fb_id").isNotNull())
+    cols = {
+        "creative_status_code": bucket_others(F.col("status")),
+        "is_EmptyWP": F.when((F.col("cpm_micros") == 0) & (F.col("minimum_bid_to_win") == 0), F.lit(1))
+                       .otherwise(F.lit(0)),
+    }
+    if with_bins:
+        cols["bin_10log10WP_2ndPriceAuction"] = log10_bin(F.col("cpm_micros"), 10.0)
+        cols["bin_10log10WP_1stPriceAuction"] = log10_bin(F.col("minimum_bid_to_win"), 10.0)
+    return (f.select("fb_id", "fb_hour", *[c.alias(n) for n, c in cols.items()])
+             .groupBy("fb_id", "fb_hour", *cols).agg(F.count(F.lit(1)).alias("m")))
+
+
+def padded_pair_counts(bids: DataFrame, feedback: DataFrame, bid_keys: dict[str, Column] | None = None,
+                       with_bins: bool = False) -> DataFrame:
+    """(bid group, feedback group) pairs of the padded join with their pair count ``w * m``.
+
+    An unmatched bid group keeps its own row count and NULL feedback flags.  Because both sides
+    are pre-aggregated, a request id repeated by millions of copies is one row per hour here.
+    """
+    keys = bid_keys or {}
+    b = _bid_groups(bids, *[c.alias(n) for n, c in keys.items()])
+    f = _feedback_groups(feedback, with_bins)
+    j = join_feedback(b, f, pad_hours=1)
+    matched = F.col("fb_id").isNotNull()
+    out = j.withColumns({
+        "no_feedback": F.when(matched, F.lit(0)).otherwise(F.lit(1)),
+        "creative_status_code": F.coalesce(F.col("creative_status_code"), F.lit("others")),
+        "is_EmptyWP": F.coalesce(F.col("is_EmptyWP"), F.lit(0)),
+        "pairs": F.col("w") * F.coalesce(F.col("m"), F.lit(1)),
+    })
+    return out
+
+
 def status_counts(bids: DataFrame, feedback: DataFrame, with_bins: bool = False) -> DataFrame:
     """Bid outcome counts per bid file hour (and price bins), padded one hour each way."""
-    joined = outcome_flags(join_feedback(bid_rows(bids), feedback_rows(feedback), pad_hours=1))
     keys = list(STATUS_KEYS)
     if with_bins:
-        joined = price_bins(joined)
         keys += ["bin_10log10WP_2ndPriceAuction", "bin_10log10WP_1stPriceAuction"]
-    joined = joined.withColumnRenamed("bid_hour", "log_hour")
-    return joined.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+    j = padded_pair_counts(bids, feedback, with_bins=with_bins).withColumnRenamed("bid_hour", "log_hour")
+    return j.groupBy(*keys).agg(F.sum("pairs").cast("bigint").alias("count"))
 
 
 def feedback_status_report(spark: SparkSession, root: str) -> DataFrame:
@@ -86,10 +125,13 @@ def feedback_band_match(spark: SparkSession, root: str, band: int = BAND_MICROS)
 
 def feedback_lag_profile(spark: SparkSession, root: str) -> DataFrame:
     """Matched bid/feedback pairs per whole hours from the bid's file hour to the feedback's."""
-    j = join_feedback(bid_rows(_bids(spark, root)), feedback_rows(_feedback(spark, root)),
-                      pad_hours=None, how="inner")
+    b = _bid_groups(_bids(spark, root))
+    f = (feedback_rows(_feedback(spark, root)).where(F.col("fb_id").isNotNull())
+         .groupBy("fb_id", "fb_hour").agg(F.count(F.lit(1)).alias("m")))
+    j = join_feedback(b, f, pad_hours=None, how="inner")
     return (j.groupBy(hours_between(F.col("fb_hour"), F.col("bid_hour")).alias("hour_offset"))
-             .agg(F.count(F.lit(1)).alias("pairs"), F.count_distinct("bid_id").alias("bids")))
+             .agg(F.sum(F.col("w") * F.col("m")).cast("bigint").alias("pairs"),
+                  F.count_distinct("bid_id").alias("bids")))
 
 
 def feedback_padding_sweep(spark: SparkSession, root: str, max_pad: int = 6) -> DataFrame:
@@ -126,34 +168,37 @@ def feedback_orphans(spark: SparkSession, root: str) -> DataFrame:
     ids = (read_table(spark, root, "bid_requests", "BidRequest STRUCT<id: BINARY>")
            .select(F.col("BidRequest.id").alias("known_id")).where(F.col("known_id").isNotNull())
            .distinct())
-    fb = feedback_rows(_feedback(spark, root))
+    fb = (feedback_rows(_feedback(spark, root)).groupBy("fb_id", "fb_hour")
+          .agg(F.count(F.lit(1)).alias("m")))
     j = fb.join(ids, F.col("fb_id") == F.col("known_id"), "left")
     return (j.groupBy(F.col("fb_hour").alias("log_hour"))
-             .agg(F.count(F.lit(1)).alias("total_rows"),
-                  F.count_if(F.col("fb_id").isNull()).alias("null_id_rows"),
-                  F.count_if(F.col("fb_id").isNotNull() & F.col("known_id").isNull()).alias("orphan_rows")))
+             .agg(F.sum("m").alias("total_rows"),
+                  F.sum(F.when(F.col("fb_id").isNull(), F.col("m")).otherwise(0)).alias("null_id_rows"),
+                  F.sum(F.when(F.col("fb_id").isNotNull() & F.col("known_id").isNull(), F.col("m"))
+                        .otherwise(0)).alias("orphan_rows")))
 
 
 def feedback_by_publisher(spark: SparkSession, root: str) -> DataFrame:
     """Bid outcome counts per publisher and app flag over all hours, with the padded join."""
-    bids = bid_rows(_bids(spark, root), F.col("BidRequest.publisher_id").alias("publisher_id"),
-                    F.col("BidRequest.mobile.is_app").alias("is_app"))
-    joined = outcome_flags(join_feedback(bids, feedback_rows(_feedback(spark, root)), pad_hours=1))
-    return (joined.groupBy("publisher_id", "is_app", "creative_status_code", "no_feedback")
-                  .agg(F.count(F.lit(1)).alias("count")))
+    keys = {"publisher_id": F.col("BidRequest.publisher_id"), "is_app": F.col("BidRequest.mobile.is_app")}
+    j = padded_pair_counts(_bids(spark, root), _feedback(spark, root), bid_keys=keys)
+    return (j.groupBy("publisher_id", "is_app", "creative_status_code", "no_feedback")
+             .agg(F.sum("pairs").cast("bigint").alias("count")))
 
 
 def publisher_win_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per publisher: bid rows, bid rows that won per padded feedback, and the win rate.
 
-    Won bids are found with a semi-join (each bid row at most once, however many winning
-    feedback rows it has), so no per-row identifiers are needed.
+    Bid rows are counted per (request id, file hour, publisher) first; won groups are found with
+    a semi-join (each group at most once, however many winning feedback rows it has), so copies
+    and hot ids never multiply.
     """
-    bids = bid_rows(_bids(spark, root), F.col("BidRequest.publisher_id").alias("publisher_id"))
-    won_fb = feedback_rows(_feedback(spark, root)).where(F.col("status") == 1)
+    bids = _bid_groups(_bids(spark, root), F.col("BidRequest.publisher_id").alias("publisher_id"))
+    won_fb = (feedback_rows(_feedback(spark, root)).where(F.col("status") == 1)
+              .select("fb_id", "fb_hour").distinct())
     won = join_feedback(bids, won_fb, pad_hours=1, how="left_semi")
-    totals = bids.groupBy("publisher_id").agg(F.count(F.lit(1)).alias("bids"))
-    wins = won.groupBy(F.col("publisher_id").alias("pub_won")).agg(F.count(F.lit(1)).alias("won"))
+    totals = bids.groupBy("publisher_id").agg(F.sum("w").alias("bids"))
+    wins = won.groupBy(F.col("publisher_id").alias("pub_won")).agg(F.sum("w").alias("won"))
     out = totals.join(wins, totals["publisher_id"].eqNullSafe(wins["pub_won"]), "left")
     return out.select("publisher_id", "bids", F.coalesce("won", F.lit(0)).alias("won"),
                       (F.coalesce("won", F.lit(0)) / F.col("bids")).alias("win_rate"))
