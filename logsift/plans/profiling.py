@@ -87,7 +87,7 @@ def write_catalog(catalog: DataFrame, path: str) -> None:
     """Save the catalog as TSV with header schema_DDL, schema1d_name, schema1d_type, is_nonempty,
     in schema order."""
     write_single_sorted_tsv(catalog.select("ordinal", *CATALOG_COLUMNS), path,
-                            [F.col("ordinal")])
+                            [F.col("ordinal")], drop=["ordinal"])
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -116,7 +116,7 @@ def scan_leaf_catalog(spark: SparkSession, root: str) -> DataFrame:
     three = run_folder(spark, "catalog3")
     write_catalog(cat, four)
     write_single_sorted_tsv(cat.select("ordinal", "schema1d_name", "schema1d_type", "is_nonempty"),
-                            three, [F.col("ordinal")])
+                            three, [F.col("ordinal")], drop=["ordinal"])
     a = read_catalog(spark, four).select(F.lit("four_column").alias("source"), "schema1d_name", "schema1d_type", "schema_DDL")
     b = read_catalog(spark, three).select(F.lit("three_column").alias("source"), "schema1d_name", "schema1d_type", "schema_DDL")
     return a.unionByName(b)

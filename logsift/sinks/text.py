@@ -58,15 +58,18 @@ def write_tsv_reports(df: DataFrame, path: str, report_col: str, order_by: Seque
         .csv(path))
 
 
-def write_single_sorted_tsv(df: DataFrame, path: str, order_by: Sequence[Column]) -> None:
+def write_single_sorted_tsv(df: DataFrame, path: str, order_by: Sequence[Column],
+                            drop: Sequence[str] = ()) -> None:
     """Write a reduced result as exactly one sorted TSV file with a header.
 
     Fails if ``path`` exists.  NULL is written as an empty field and values exactly as stored.
+    Columns in ``drop`` may order the rows but are not written.
     """
     if path_exists(df.sparkSession, path):
         raise FileExistsError(path)
     (df.repartition(1)
         .sortWithinPartitions(*order_by)
+        .drop(*drop)
         .write.mode("errorifexists")
         .option("sep", "\t").option("header", True)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

@@ -83,7 +83,11 @@ BIDS_FOR_FEEDBACK_DDL = (
     "mobile: STRUCT<is_app: BOOLEAN>>, log_hour TIMESTAMP"
 )
 
+# Profiling reads sparse_records with its own file schema; scans declare only what they count.
+SPARSE_RECORDS_DDL = "timestamp BIGINT, payload STRUCT<rec_id: BINARY>, log_hour TIMESTAMP"
+
 DATASETS: dict[str, str] = {
+    "sparse_records": SPARSE_RECORDS_DDL,
     "bid_requests": BID_REQUESTS_DDL,
     "bid_feedback": BID_FEEDBACK_DDL,
     "imp_clicks": IMP_CLICKS_DDL,
