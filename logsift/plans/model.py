@@ -82,7 +82,10 @@ def train_and_predict(spark: SparkSession, root: str, out: str | None = None) ->
     """Train on earlier days, save the model, write holdout predictions as Parquet; return them."""
     out = out or run_folder(spark, "click_model")
     train, holdout = split_holdout(tagged_with_day(spark, root))
-    model = fit_click_model(train)
+    # The iterative fits read a compact feature table from the shared folder rather than
+    # re-deriving tags from the raw log, so a lost executor only re-reads Parquet.
+    train.select("labels", "label").write.parquet(f"{out}/train")
+    model = fit_click_model(spark.read.parquet(f"{out}/train"))
     model.write().overwrite().save(f"{out}/model")
     preds = predict(model, holdout).select("record_id", "log_hour", F.col("is_vldclk").alias("label"), "pred",
                                            "groups", "cost")
