@@ -163,6 +163,37 @@ def feedback_padding_sweep(spark: SparkSession, root: str, max_pad: int = 6) ->
                 .withColumn("padding_hours", F.col("padding_hours").cast("int")))
 
 
+BAND_SECONDS = (30, 60, 120, 300, 600, 1800, 3600)
+
+
+def feedback_band_sweep(spark: SparkSession, root: str, bands: tuple[int, ...] = BAND_SECONDS,
+                        unit_per_second: int = 1_000_000) -> DataFrame:
+    """For time bands of 30 s to 1 h: bid rows, bid rows with feedback inside the band, pairs.
+
+    The band counterpart of the padding sweep, to choose the width of the time-band join.  Bids
+    are counted per (request id, bid time) and feedback per (request id, feedback time) before the
+    join on request id, so copies collapse first; every band is read off the lags in one pass.
+    """
+    b = (bid_rows(_bids(spark, root)).groupBy("bid_id", "ts_bid").agg(F.count(F.lit(1)).alias("w")))
+    f = (feedback_rows(_feedback(spark, root)).where(F.col("fb_id").isNotNull() & F.col("ts_feedback").isNotNull())
+         .groupBy("fb_id", "ts_feedback").agg(F.count(F.lit(1)).alias("m")))
+    j = b.join(f, (F.col("bid_id") == F.col("fb_id")) & F.col("ts_bid").isNotNull(), "left")
+    lag = F.abs(F.col("ts_feedback") - F.col("ts_bid"))
+    widths = [s * unit_per_second for s in bands]
+    per_group = (j.groupBy("bid_id", "ts_bid", "w")
+                  .agg(F.min(lag).alias("nearest"),
+                       *[F.sum(F.when(lag <= x, F.col("m")).otherwise(0)).alias(f"p{i}") for i, x in enumerate(widths)]))
+    rows = per_group.select("w", "nearest", F.explode(F.arrays_zip(
+        F.array(*[F.lit(s) for s in bands]).alias("band"),
+        F.array(*[F.lit(x) for x in widths]).alias("width"),
+        F.array(*[F.col(f"p{i}") for i in range(len(bands))]).alias("pairs"))).alias("z"))
+    return (rows.groupBy(F.col("z.band").cast("int").alias("band_seconds"))
+                .agg(F.sum("w").cast("bigint").alias("bid_rows"),
+                     F.sum(F.when(F.col("nearest") <= F.col("z.width"), F.col("w")).otherwise(0))
+                      .cast("bigint").alias("matched_bids"),
+                     F.sum(F.col("w") * F.col("z.pairs")).cast("bigint").alias("pairs")))
+
+
 def feedback_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Feedback rows per file hour: all, with a NULL request id, and with an unknown request id."""
     ids = (read_table(spark, root, "bid_requests", "BidRequest STRUCT<id: BINARY>")

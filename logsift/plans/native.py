@@ -89,6 +89,14 @@ def native_json_audit(spark: SparkSession, root: str) -> DataFrame:
                   F.sum(F.coalesce(F.array_size("assets"), F.lit(0))).cast("bigint").alias("assets")))
 
 
+def native_title_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Required title assets per site and requested title length, over all ad slots."""
+    assets = (_slots(spark, root).select("site_domain", F.explode("assets").alias("a"))
+              .where(F.col("a.title").isNotNull() & (F.col("a.required") == 1)))
+    return (assets.groupBy("site_domain", F.col("a.title.len").alias("title_len"))
+                  .agg(F.count(F.lit(1)).alias("count")))
+
+
 def native_floor_by_size(spark: SparkSession, root: str) -> DataFrame:
     """Slots, usable US-dollar floors, and their mean and maximum per minimum image size."""
     s = _slots(spark, root)
