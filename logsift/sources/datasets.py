@@ -8,8 +8,8 @@ A dataset is read in one of three layouts:
 * ``hourly``: the logging system's own layout, a folder per hour built from a strftime template
   such as ``{root}/{name}/%Y/%m/%d/%HH/`` holding one file per minute.  Hours are selected by
   listing only their folders, and ``log_hour`` is taken from the folder name.
-* ``partitioned``: folders written by our own sinks with ``partitionBy('log_hour')``; Spark prunes
-  partitions from a ``log_hour`` filter.
+* ``partitioned``: tables written by our own sinks, partitioned by ``hour_key`` (the hour's epoch
+  seconds, independent of any time zone); Spark prunes partitions from an ``hour_key`` filter.
 
 Declared schemas list only the nested fields a job needs, so the Parquet reader skips the rest;
 a declared field that a file lacks reads as NULL.
@@ -142,6 +142,12 @@ class LogStore:
         reader = spark.read if schema is None else spark.read.schema(schema)
         if self.layout == "hourly":
             return self._read_hourly(spark, name, schema, hours, skip_missing)
+        if self.layout == "partitioned":
+            df = spark.read.parquet(self.dataset_path(name))
+            if hours is not None:
+                df = df.where(F.col("hour_key").isin([int(h.timestamp()) for h in hours]))
+            df = df.drop("hour_key")
+            return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) if schema else df
         df = reader.parquet(self.dataset_path(name))
         if hours is not None:
             df = df.where(F.col("log_hour").isin([F.lit(h) for h in hours]))

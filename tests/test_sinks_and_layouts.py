@@ -150,3 +150,17 @@ def test_catalog_reader_trims_and_finds_columns(spark, scratch):
 def scans_catalog(spark, path):
     from logsift.plans.profiling import read_catalog
     return read_catalog(spark, path).select("schema1d_name", "schema1d_type", "schema_DDL").collect()
+
+
+def test_partitioned_layout_prunes_hours(spark, sf001, scratch):
+    from logsift.sinks.parquet import replace_partitions
+    root = os.path.join(scratch, "tables")
+    fb = spark.read.parquet(f"{sf001}/bid_feedback.parquet")
+    replace_partitions(fb.withColumn("hour_key", F.unix_seconds("log_hour")), f"{root}/bid_feedback", ["hour_key"])
+    hours = [utc(2025, 3, 4, 9), utc(2025, 3, 4, 10)]
+    got = LogStore(root, layout="partitioned").read(spark, "bid_feedback", BID_FEEDBACK_DDL, hours=hours)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "hour_key" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    want = fb.where(F.col("log_hour").isin(hours))
+    assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
