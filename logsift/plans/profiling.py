@@ -49,8 +49,8 @@ def _leaf_rows(spark: SparkSession, leaves: Sequence[Leaf]) -> DataFrame:
 def _any_per_leaf(df: DataFrame, preds: dict[int, Column], probe_rows: int = PROBE_ROWS) -> dict[int, bool]:
     """Whether each predicate holds on some row, stopping early where possible.
 
-    A first pass looks only at the first rows of each split; only the leaves not found there
-    are aggregated over the whole table, reading just their columns.
+    A first pass looks only at the first rows of each split; every leaf not found there is then
+    aggregated over the whole table, reading just its columns, so the answer is always exact.
     """
     found: dict[int, bool] = {}
     todo = dict(preds)
@@ -68,11 +68,20 @@ def _any_per_leaf(df: DataFrame, preds: dict[int, Column], probe_rows: int = PRO
     return {k: found.get(k, False) for k in preds}
 
 
+def _any_over_all_rows(df: DataFrame, preds: dict[int, Column]) -> dict[int, bool]:
+    """Whether each predicate holds on some row: one aggregate over the whole table per batch."""
+    found: dict[int, bool] = {}
+    for batch in _batches(list(preds)):
+        row = df.agg(*[F.max(preds[k].cast("int")).alias(f"l{k}") for k in batch]).first()
+        found.update({k: row[f"l{k}"] == 1 for k in batch})
+    return found
+
+
 def catalog_of(df: DataFrame) -> DataFrame:
     """Leaf catalog: ordinal, single-leaf DDL, path, type and whether the data ever fills it."""
     spark = df.sparkSession
     leaves = schema_leaves(df.schema)
-    filled = _any_per_leaf(df, {i: has_value(lf) for i, lf in enumerate(leaves)})
+    filled = _any_over_all_rows(df, {i: has_value(lf) for i, lf in enumerate(leaves)})
     rows = [(i + 1, lf.ddl, lf.name, lf.type_name, filled[i]) for i, lf in enumerate(leaves)]
     return spark.createDataFrame(rows, "ordinal INT, schema_DDL STRING, schema1d_name STRING, "
                                        "schema1d_type STRING, is_nonempty BOOLEAN")

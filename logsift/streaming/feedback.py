@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from logsift.operators.feedback_join import bid_rows, feedback_rows, outcome_flags
 from logsift.plans.feedback import STATUS_KEYS
-from logsift.session import run_folder
+from logsift.session import path_exists, run_folder
 from logsift.sources.datasets import BID_FEEDBACK_DDL, BIDS_FOR_FEEDBACK_DDL, schema_of
 
 END_OF_INPUT = datetime(2999, 1, 1, tzinfo=timezone.utc)
@@ -53,7 +53,10 @@ def pair_stream(bids: DataFrame, feedback: DataFrame, pad_hours: int = 1) -> Dat
 def _write_counts(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(*STATUS_KEYS).agg(F.count(F.lit(1)).alias("count"))
-        counts.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        target = f"{out}/batch_id={batch_id}"
+        if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+            return  # this batch was committed before a restart; its counts are already there
+        counts.write.mode("overwrite").parquet(target)
     return write
 
 

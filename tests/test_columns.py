@@ -57,6 +57,7 @@ def test_first_match_without_match_is_null_in_ansi_mode(spark):
 
 
 def test_json_member_text(spark):
+    # Made-up documents for the test; the second is deliberately truncated.
     docs = [('{"assets":[{"id":1}]}', '[{"id":1}]'), ('{"assets":[{"id":1}], "x": "tru', None),
             ('{"native":{"assets":[]}}', None), ("", None), (None, None), ('{"assets":{"id":2}}', '{"id":2}')]
     df = spark.createDataFrame(docs, "d string, want string")

@@ -113,7 +113,8 @@ def test_native_image_sizes(spark):
     rows = [native_row([doc])] * 3
     df = spark.createDataFrame(rows, NATIVE_REQUESTS_DDL)
     assert [tuple(r) for r in image_size_counts(ad_slots(df)).collect()] == [("aaa.com", 50, 50, 3)]
-    # Odd slots: no required image, two required images (first wins), bad JSON, no assets,
+    # Made-up odd slots for the test: no required image, two required images (first wins),
+    # deliberately truncated JSON, no assets,
     # a wrapped document, a single asset object, a NULL request; empty and NULL imp give none.
     odd = [
         native_row(['{"assets":[{"id":1,"required":0,"img":{"wmin":5,"hmin":5}}]}',

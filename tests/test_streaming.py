@@ -47,3 +47,10 @@ def test_native_stream_adds_late_files_to_their_hour(spark, sf001, scratch):
     got = hourly.native_image_sizes_stream(spark, src, checkpoint=cp, out=out)
     total = got.groupBy("site_domain", "wmin", "hmin").agg(F.sum("count").alias("count"))
     assert_same_rows(spark_rows(total), spark_rows(native.native_image_sizes(spark, sf001)))
+
+
+def test_click_group_stream_equals_batch_scores(spark, sf001):
+    from logsift.plans import clicks
+    got = hourly.click_group_stream(spark, sf001)
+    want = clicks.group_likelihood(spark, sf001)
+    assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
