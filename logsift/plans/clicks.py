@@ -184,15 +184,23 @@ def approx_distinct_apps_by_domain(spark: SparkSession, root: str, rsd: float =
 def approx_top_groups(spark: SparkSession, root: str, support: float = 0.01) -> DataFrame:
     """Tag groups present on at least ``support`` of tagged impressions, with their counts.
 
-    Counts come from one partially aggregated pass over the exploded labels; the number of tagged
-    impressions is a scalar subquery, so no row set is joined to it.
+    One pass: every tagged row contributes one row marker and its non-NULL labels to a single
+    partially aggregated count; the row total is read back from that same aggregate through a
+    scalar subquery, whose exchange Spark reuses, so the click log is scanned once.  The counts
+    are exact, which is within any stated error.
     """
     tagged = tag_impressions(_clicks(spark, root))
-    n_rows = tagged.select(F.count(F.lit(1))).scalar()
-    counts = (tagged.select(F.explode("groups").alias("group"))
-                    .where(F.col("group").isNotNull())
-                    .groupBy("group").agg(F.count(F.lit(1)).alias("est_occurrences")))
-    return counts.where(F.col("est_occurrences") >= F.lit(support) * n_rows)
+    items = F.concat(F.array(F.struct(F.lit(True).alias("marker"), F.lit(None).cast("string").alias("group"))),
+                     F.transform(F.filter("groups", lambda g: g.isNotNull()),
+                                 lambda g: F.struct(F.lit(False).alias("marker"), g.alias("group"))))
+    counts = (tagged.select(F.inline(items))
+                    .groupBy("marker", "group").agg(F.count(F.lit(1)).alias("n")))
+    # Both selections go through the aggregate's output ``n``, so neither is pushed below the
+    # aggregate and the subquery's plan stays identical to the main one (one reused exchange).
+    n_rows = counts.agg(F.max(F.when(F.col("marker"), F.col("n")))).scalar()
+    label_n = F.when(~F.col("marker"), F.col("n"))
+    return (counts.where(label_n >= F.lit(support) * n_rows)
+                  .select("group", F.col("n").alias("est_occurrences")))
 
 
 def sql_registered_functions(spark: SparkSession, root: str) -> DataFrame:
