@@ -13,10 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsift.functions.columns import bucket_others, log10_bin
-
-HOUR_SECONDS = 3600
-
+from logsift.functions.columns import bucket_others
 
 def bid_rows(bids: DataFrame, *extra: Column) -> DataFrame:
     """Bid requests that were bid on (``is_bid`` true; false and NULL dropped)."""
@@ -70,10 +67,3 @@ def outcome_flags(joined: DataFrame) -> DataFrame:
         "is_EmptyWP": F.when(empty_wp, F.lit(1)).otherwise(F.lit(0)),
     })
 
-
-def price_bins(joined: DataFrame) -> DataFrame:
-    """Decibel-scale bins of the second-price and first-price win prices."""
-    return joined.withColumns({
-        "bin_10log10WP_2ndPriceAuction": log10_bin(F.col("cpm_micros"), 10.0),
-        "bin_10log10WP_1stPriceAuction": log10_bin(F.col("minimum_bid_to_win"), 10.0),
-    })

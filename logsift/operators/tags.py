@@ -20,7 +20,6 @@ from logsift.functions.likelihood import binomial_loglik, binomial_loglik_ratio
 
 INFO = "implog.implog_info"
 BID_REQUEST = "implog.implog_info.rtblog.rtblog_info.BidRequest"
-TAG_SLOTS = ("advid", "mediaid", "domain", "cost_bin", "appid", "isapp")
 
 
 def impression_domain() -> Column:

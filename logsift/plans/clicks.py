@@ -6,10 +6,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logsift.functions.columns import any_true, cpm_to_cost, keyword_classify, log10_bin
+from logsift.functions.columns import any_true, keyword_classify, log10_bin
 from logsift.functions.likelihood import register_likelihood_functions
 from logsift.functions.sql import register_sql_functions
 from logsift.operators.tags import (
@@ -18,7 +20,7 @@ from logsift.operators.tags import (
 from logsift.session import run_folder
 from logsift.sinks.parquet import replace_partitions, write_parquet_by_time
 from logsift.sinks.text import write_tsv_reports
-from logsift.sources.datasets import CLICK_FEATURES_DDL, LogStore, read_table
+from logsift.sources.datasets import CLICK_FEATURES_DDL, LogStore, path_hour, read_table
 from logsift.sources.hours import anchor_hour, hour_label
 
 # Placeholder measures of the group likelihood job: no predictions exist yet, so every slot
@@ -206,7 +208,7 @@ def approx_top_groups(spark: SparkSession, root: str, support: float = 0.01) ->
 def sql_registered_functions(spark: SparkSession, root: str) -> DataFrame:
     """Register the classifier and binomial functions for SQL and run a per-media SQL report."""
     register_sql_functions(spark)
-    view = f"imp_clicks_{run_folder(spark, 'v').rsplit('-', 1)[-1]}"
+    view = f"imp_clicks_{uuid.uuid4().hex[:12]}"
     _clicks(spark, root).createOrReplaceTempView(view)
     return spark.sql(f"""
         SELECT media_id, demo_cat, n, k,
@@ -230,7 +232,6 @@ def sink_parquet_by_time(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "tagged")
     written = write_parquet_by_time(click_group_features(spark, root), out, HOUR_TEMPLATE)
     back = spark.read.parquet(*written)
-    from logsift.sources.datasets import path_hour
     return back.select(path_hour(F.concat(F.col("_metadata.file_path"), F.lit("/"))).alias("path_hour"),
                        "record_id", "media_id", "is_vldclk", "cost", "groups")
 

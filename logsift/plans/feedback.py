@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.functions.columns import bucket_others, hex_lower, log10_bin
+from logsift.functions.columns import bucket_others, case_chain, hex_lower, log10_bin
 from logsift.operators.feedback_join import bid_rows, feedback_rows, join_feedback
 from logsift.sinks.parquet import replace_partitions
 from logsift.sinks.text import write_tsv_reports
@@ -312,7 +312,6 @@ def request_redelivery_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def case_chain_classes(spark: SparkSession, root: str) -> DataFrame:
     """Requests per file hour and traffic class from an ordered rule list (first match wins)."""
-    from logsift.functions.columns import case_chain
     df = read_table(spark, root, "bid_requests",
                     "is_bid BOOLEAN, BidRequest STRUCT<mobile: STRUCT<is_app: BOOLEAN>>, log_hour TIMESTAMP")
     is_app = F.col("BidRequest.mobile.is_app")

@@ -8,7 +8,7 @@ one-element array).  Both steps are native JSON expressions, evaluated inside th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.columns import first_match, json_member_text, json_typed
@@ -134,6 +134,5 @@ def sink_tsv_single_sorted(spark: SparkSession, root: str) -> DataFrame:
     # monotonically increasing positions, numbered after the header.
     back = read_tsv(spark, out, "site_domain STRING, wmin INT, hmin INT, count BIGINT")
     back = back.withColumn("_pos", F.monotonically_increasing_id())
-    from pyspark.sql import Window
     w = Window.orderBy("_pos")
     return back.select(F.row_number().over(w).cast("int").alias("line_no"), "site_domain", "wmin", "hmin", "count")

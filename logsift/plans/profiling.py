@@ -14,14 +14,14 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from logsift.functions.columns import hex_lower
 from logsift.operators.leaves import (
     Leaf, element_count, find_leaf, has_value, leaf_shape, leaf_value_rows, leaf_values, schema_leaves,
 )
 from logsift.session import run_folder
-from logsift.sinks.text import read_tsv, write_single_sorted_tsv
+from logsift.sinks.text import write_single_sorted_tsv
 from logsift.sources.datasets import schema_of
 
 BATCH = 100
@@ -160,14 +160,6 @@ def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(_path(root, table))
 
 
-def _all_leaves_stats(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """rows/records/elements for every leaf, also when the table has no rows."""
-    leaves = schema_leaves(df.schema)
-    stats = _wide_leaf_stats(df, leaves)
-    names = _leaf_rows(spark, leaves).select("ordinal", "schema1d_name")
-    return names.join(stats, "schema1d_name", "left")
-
-
 def leaf_nonempty_records(spark: SparkSession, root: str, table: str = "sparse_records") -> DataFrame:
     """For every leaf, the number of records holding at least one element there.
 
@@ -286,7 +278,6 @@ def read_by_leaf_ddl(spark: SparkSession, path: str, ddls: Sequence[str]) -> Dat
 
 
 def _merge(a: StructType, b: StructType) -> StructType:
-    from pyspark.sql.types import ArrayType, StructField
     fields = {f.name: f for f in a.fields}
     order = [f.name for f in a.fields]
     for f in b.fields:

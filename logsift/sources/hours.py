@@ -26,26 +26,12 @@ def anchor_hour(anchor: str | datetime) -> datetime:
     return dt.replace(minute=0, second=0, microsecond=0)
 
 
-def format_anchor(hour: datetime) -> str:
-    return hour.astimezone(timezone.utc).strftime(ANCHOR_FORMAT)
-
-
 def hour_window(anchor: str | datetime, begin: int = 0, end: int = 24) -> list[datetime]:
     """Hours ``anchor + h`` for ``h`` in ``[begin, end)``; offsets may be negative."""
     base = anchor_hour(anchor)
     return [base + h * HOUR for h in range(begin, end)]
 
 
-def hour_range(first: datetime, last: datetime) -> list[datetime]:
-    """Every whole hour from ``first`` to ``last``, both included."""
-    out, h = [], anchor_hour(first)
-    stop = anchor_hour(last)
-    while h <= stop:
-        out.append(h)
-        h += HOUR
-    return out
-
-
 def hour_path(template: str, hour: datetime) -> str:
     """Fill a strftime-style path template for one hour.
 

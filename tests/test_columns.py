@@ -1,4 +1,3 @@
-import pytest
 from pyspark.sql import functions as F
 
 from logsift.functions.columns import (
@@ -62,3 +61,10 @@ def test_json_member_text(spark):
             ('{"native":{"assets":[]}}', None), ("", None), (None, None), ('{"assets":{"id":2}}', '{"id":2}')]
     df = spark.createDataFrame(docs, "d string, want string")
     assert all(g == w for g, w in df.select(json_member_text(F.col("d"), "assets"), "want").collect())
+
+
+def test_flag_if_and_nonempty_filters(spark):
+    from logsift.functions.columns import flag_if, nonempty_array, nonempty_string
+    df = spark.createDataFrame([(True, "x", [1]), (False, "", []), (None, None, None)], "b boolean, s string, a array<int>")
+    got = [tuple(r) for r in df.select(flag_if(F.col("b")), nonempty_string(F.col("s")), nonempty_array(F.col("a"))).collect()]
+    assert got == [(1, True, True), (0, False, False), (0, None, False)]

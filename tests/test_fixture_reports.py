@@ -3,7 +3,6 @@
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from logsift.plans.clicks import group_likelihood_of, likelihood_summary
 from logsift.plans.conversions import conversion_report

@@ -1,6 +1,5 @@
 from datetime import datetime, timezone
 
-import pytest
 from pyspark.sql import functions as F
 
 from logsift.sources.hours import anchor_hour, day_label, hour_label, hour_path, hour_window, parse_anchor

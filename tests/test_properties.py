@@ -12,7 +12,10 @@ from tests.frames import assert_same_rows, spark_rows
 DDL = ("a ARRAY<STRUCT<b: ARRAY<STRUCT<c: ARRAY<INT>, d: STRING>>, e: INT>>, "
        "f STRUCT<g: ARRAY<STRING>, h: STRUCT<i: BIGINT>>")
 
-maybe = lambda s: st.one_of(st.none(), s)
+def maybe(strategy):
+    return st.one_of(st.none(), strategy)
+
+
 inner = maybe(st.tuples(maybe(st.lists(maybe(st.integers(-5, 5)), max_size=3)), maybe(st.text(max_size=2))))
 outer = maybe(st.tuples(maybe(st.lists(inner, max_size=3)), maybe(st.integers(0, 9))))
 rows = st.lists(st.tuples(maybe(st.lists(outer, max_size=3)),

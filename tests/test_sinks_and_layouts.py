@@ -164,3 +164,13 @@ def test_partitioned_layout_prunes_hours(spark, sf001, scratch):
     assert "PartitionFilters: [" in plan and "hour_key" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     want = fb.where(F.col("log_hour").isin(hours))
     assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_feedback_dedup_table_is_stable_across_reruns(spark, sf001, scratch):
+    out = os.path.join(scratch, "dedup")
+    feedback.write_feedback_dedup(spark, sf001, out)
+    first = spark.read.parquet(out).drop("hour_key").collect()
+    feedback.write_feedback_dedup(spark, sf001, out)
+    second = spark.read.parquet(out).drop("hour_key")
+    assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second.collect()), key=str)
+    assert second.count() == feedback.feedback_dedup(spark, sf001).count()
