@@ -220,19 +220,20 @@ def feedback_by_publisher(spark: SparkSession, root: str) -> DataFrame:
 def publisher_win_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per publisher: bid rows, bid rows that won per padded feedback, and the win rate.
 
-    Bid rows are counted per (request id, file hour, publisher) first; won groups are found with
-    a semi-join (each group at most once, however many winning feedback rows it has), so copies
-    and hot ids never multiply.
+    Bid rows are counted per (request id, file hour, publisher) first, so copies and hot ids
+    never multiply.  Each group is joined to the distinct winning (request id, file hour) keys
+    and reduced to one won flag; that reduction reuses the join's partitioning by request id,
+    so the only other shuffle is the final one by publisher.
     """
     bids = _bid_groups(_bids(spark, root), F.col("BidRequest.publisher_id").alias("publisher_id"))
     won_fb = (feedback_rows(_feedback(spark, root)).where(F.col("status") == 1)
               .select("fb_id", "fb_hour").distinct())
-    won = join_feedback(bids, won_fb, pad_hours=1, how="left_semi")
-    totals = bids.groupBy("publisher_id").agg(F.sum("w").alias("bids"))
-    wins = won.groupBy(F.col("publisher_id").alias("pub_won")).agg(F.sum("w").alias("won"))
-    out = totals.join(wins, totals["publisher_id"].eqNullSafe(wins["pub_won"]), "left")
-    return out.select("publisher_id", "bids", F.coalesce("won", F.lit(0)).alias("won"),
-                      (F.coalesce("won", F.lit(0)) / F.col("bids")).alias("win_rate"))
+    flagged = (join_feedback(bids, won_fb, pad_hours=1)
+               .groupBy("bid_id", "bid_hour", "publisher_id", "w")
+               .agg(F.max(F.col("fb_id").isNotNull().cast("int")).alias("won")))
+    return (flagged.groupBy("publisher_id")
+                   .agg(F.sum("w").alias("bids"), F.sum(F.col("w") * F.col("won")).alias("won"))
+                   .select("publisher_id", "bids", "won", (F.col("won") / F.col("bids")).alias("win_rate")))
 
 
 def creative_feedback_summary(spark: SparkSession, root: str) -> DataFrame:
