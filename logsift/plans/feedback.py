@@ -102,6 +102,31 @@ def run_hourly_feedback_report(spark: SparkSession, store: LogStore, anchor: str
     return rep
 
 
+def feedback_status_by_band(spark: SparkSession, root: str, band: int = BAND_MICROS) -> DataFrame:
+    """Bid outcome counts per bid file hour with the time-band join instead of hour padding.
+
+    Feedback matches a bid when its time lies within ``band`` (microseconds) of the bid's, both
+    ends inclusive; flags and keys are those of the padded report, so the two matching rules can
+    be compared hour by hour.  Bids are counted per (request id, bid time, hour) and feedback per
+    (request id, feedback time, outcome) before the join.
+    """
+    b = (bid_rows(_bids(spark, root)).groupBy("bid_id", "ts_bid", "bid_hour").agg(F.count(F.lit(1)).alias("w")))
+    f = feedback_rows(_feedback(spark, root)).where(F.col("fb_id").isNotNull())
+    f = (f.select("fb_id", "ts_feedback",
+                  bucket_others(F.col("status")).alias("creative_status_code"),
+                  F.when((F.col("cpm_micros") == 0) & (F.col("minimum_bid_to_win") == 0), F.lit(1))
+                   .otherwise(F.lit(0)).alias("is_EmptyWP"))
+          .groupBy("fb_id", "ts_feedback", "creative_status_code", "is_EmptyWP").agg(F.count(F.lit(1)).alias("m")))
+    j = join_feedback(b, f, pad_hours=None, band=band)
+    matched = F.col("fb_id").isNotNull()
+    return (j.select(F.col("bid_hour").alias("log_hour"),
+                     F.coalesce(F.col("creative_status_code"), F.lit("others")).alias("creative_status_code"),
+                     F.when(matched, F.lit(0)).otherwise(F.lit(1)).alias("no_feedback"),
+                     F.coalesce(F.col("is_EmptyWP"), F.lit(0)).alias("is_EmptyWP"),
+                     (F.col("w") * F.coalesce(F.col("m"), F.lit(1))).alias("pairs"))
+             .groupBy(*STATUS_KEYS).agg(F.sum("pairs").cast("bigint").alias("count")))
+
+
 def win_price_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Hourly bid outcome counts split by decibel bins of second- and first-price win prices."""
     return status_counts(_bids(spark, root), _feedback(spark, root), with_bins=True)
