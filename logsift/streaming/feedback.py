@@ -88,8 +88,15 @@ def _await_idle_batch(q, timeout_s: float = 600.0) -> None:
 
 
 def feedback_status_stream(spark: SparkSession, root: str, delay: str = "2 hours",
-                           base: str | None = None) -> DataFrame:
-    """Hourly bid outcome counts from streams of request and feedback files (bounded run)."""
+                           base: str | None = None, close_input: bool = True) -> DataFrame:
+    """Hourly bid outcome counts from streams of request and feedback files.
+
+    Each call processes the files that have arrived, resuming from the checkpoint under ``base``.
+    With ``close_input`` the input is declared complete afterwards, so every remaining hour is
+    closed and counted (the end of a bounded backfill); without it only hours whose feedback
+    window has passed the watermark are counted, and a later call continues where this one
+    stopped.
+    """
     base = base or run_folder(spark, "feedback_status_stream")
     bid_markers, fb_markers = f"{base}/markers/bids", f"{base}/markers/feedback"
     for m, ddl in ((bid_markers, BIDS_FOR_FEEDBACK_DDL), (fb_markers, BID_FEEDBACK_DDL)):
@@ -103,6 +110,8 @@ def feedback_status_stream(spark: SparkSession, root: str, delay: str = "2 hours
               .foreachBatch(_write_counts(f"{base}/hours")))
     q = writer.trigger(availableNow=True).start()
     q.awaitTermination()
+    if not close_input:
+        return _report(spark, base)
     _mark_end(spark, bid_markers, BIDS_FOR_FEEDBACK_DDL, {"is_bid": F.lit(True)})
     _mark_end(spark, fb_markers, BID_FEEDBACK_DDL,
               {"timestamp": F.lit(0), "bid_response_feedback": F.struct(
@@ -118,5 +127,13 @@ def feedback_status_stream(spark: SparkSession, root: str, delay: str = "2 hours
         _await_idle_batch(q)
     finally:
         q.stop()
+    return _report(spark, base)
+
+
+def _report(spark: SparkSession, base: str) -> DataFrame:
+    """The counts written so far, summed over micro-batches."""
+    if not path_exists(spark, f"{base}/hours"):
+        return spark.createDataFrame([], "log_hour TIMESTAMP, creative_status_code STRING, no_feedback INT, "
+                                         "is_EmptyWP INT, count BIGINT")
     parts = spark.read.parquet(f"{base}/hours")
     return parts.groupBy(*STATUS_KEYS).agg(F.sum("count").alias("count"))

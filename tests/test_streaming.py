@@ -54,3 +54,26 @@ def test_click_group_stream_equals_batch_scores(spark, sf001):
     got = hourly.click_group_stream(spark, sf001)
     want = clicks.group_likelihood(spark, sf001)
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
+
+
+def test_feedback_stream_resumes_and_closes(spark, sf001, scratch):
+    from logsift.plans import feedback
+    from logsift.streaming import feedback as feedback_stream
+    src = os.path.join(scratch, "arriving")
+    os.makedirs(src)
+    base = os.path.join(scratch, "fbstream")
+    parts = {}
+    for name in ("bid_requests", "bid_feedback"):
+        folder = os.path.join(scratch, name)
+        os.makedirs(folder)
+        parts[name] = _split_by_hour(spark, sf001, name, folder)
+    for name, (first, _) in parts.items():
+        os.rename(first, f"{src}/{name}_1.parquet")
+    early = feedback_stream.feedback_status_stream(spark, src, base=base, close_input=False)
+    early_hours = {r.log_hour for r in early.select("log_hour").distinct().collect()}
+    for name, (_, second) in parts.items():
+        os.rename(second, f"{src}/{name}_2.parquet")
+    got = feedback_stream.feedback_status_stream(spark, src, base=base)
+    want = feedback.feedback_status_report(spark, sf001)
+    assert_same_rows(spark_rows(got), spark_rows(want))
+    assert early_hours and early_hours < {r.log_hour for r in want.select("log_hour").distinct().collect()}
