@@ -8,4 +8,4 @@ WITH r AS (
 ), g AS (SELECT timestamp, is_bid, BidRequest, log_hour, count(*) AS k FROM r WHERE reason IS NULL GROUP BY ALL)
 SELECT log_hour, reason, count(*) AS rows FROM r WHERE reason IS NOT NULL GROUP BY ALL
 UNION ALL SELECT log_hour, 'ok', count(*) FROM g GROUP BY ALL
-UNION ALL SELECT log_hour, 'duplicate', sum(k - 1) FROM g GROUP BY ALL HAVING sum(k - 1) > 0
+UNION ALL SELECT log_hour, 'duplicate', CAST(sum(k - 1) AS BIGINT) FROM g GROUP BY ALL HAVING sum(k - 1) > 0

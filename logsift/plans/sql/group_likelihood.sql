@@ -53,8 +53,8 @@ tagged AS (
 ),
 slots AS (SELECT log_hour, is_vldclk, cost, unnest(groups) AS "group" FROM tagged),
 totals AS (
-  SELECT log_hour, "group", CAST(count(*) * 12345 AS BIGINT) AS Nimp, count(*) * 0.123 AS sumPred,
-         CAST(sum(is_vldclk) AS BIGINT) AS sumLabel, count(*) * 1.111 AS sumlogloss, sum(cost) AS sumCost
+  SELECT log_hour, "group", CAST(count(*) * 12345 AS BIGINT) AS Nimp, CAST(count(*) AS DOUBLE) * 0.123 AS sumPred,
+         CAST(sum(is_vldclk) AS BIGINT) AS sumLabel, CAST(count(*) AS DOUBLE) * 1.111 AS sumlogloss, sum(cost) AS sumCost
   FROM slots GROUP BY ALL
 ),
 scored AS (
