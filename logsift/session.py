@@ -90,3 +90,12 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
         if st.isDirectory() and not name.startswith((".", "_")):
             out.append(st.getPath().toString())
     return sorted(out)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (for example an emptied staging folder)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
