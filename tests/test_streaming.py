@@ -77,3 +77,19 @@ def test_feedback_stream_resumes_and_closes(spark, sf001, scratch):
     want = feedback.feedback_status_report(spark, sf001)
     assert_same_rows(spark_rows(got), spark_rows(want))
     assert early_hours and early_hours < {r.log_hour for r in want.select("log_hour").distinct().collect()}
+
+
+def test_snapshots_do_not_change_the_current_rows(spark, sf001, scratch):
+    src = os.path.join(scratch, "arriving")
+    os.makedirs(src)
+    a, b = _split_by_hour(spark, sf001, "imp_conversions", scratch)
+    cp, out = os.path.join(scratch, "cp"), os.path.join(scratch, "out")
+    os.rename(a, f"{src}/imp_conversions_1.parquet")
+    hourly.conversion_value_stream(spark, src, checkpoint=cp, out=out)
+    keys, values = ["hour_ts", "media_id", "is_app"], ["Nconv", "order_value"]
+    first = spark_rows(hourly.current_rows(spark, out, keys, values, snapshot_every=0))
+    assert os.path.isdir(os.path.join(out, "snapshots"))
+    assert_same_rows(spark_rows(hourly.current_rows(spark, out, keys, values)), first)
+    os.rename(b, f"{src}/imp_conversions_2.parquet")
+    got = hourly.conversion_value_stream(spark, src, checkpoint=cp, out=out)
+    assert_same_rows(spark_rows(got), spark_rows(conversions.conversion_value_report(spark, sf001)))
