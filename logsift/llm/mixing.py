@@ -33,7 +33,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], volume: float, mo
     table = table.withColumn("level", (
         F.sum("source_size").over(every) * volume - F.coalesce(F.sum("limit").over(before), F.lit(0.0))) / (
         F.sum("weight").over(every) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))))
-    level = F.min(F.when(F.col("ratio") > F.col("level"), F.col("level"))).over(every)
+    level = F.min(F.when(F.col("ratio") > F.col("level"), F.struct("ratio", "level"))).over(every)["level"]
     return table.select("source", "source_size",
                         F.least("limit", F.coalesce(level * F.col("weight"), F.col("limit"))).alias("target"))
 

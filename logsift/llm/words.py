@@ -16,6 +16,8 @@ SLICE_BYTES = 4 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Everything in ASCII but letters and digits separates the words that classifiers look at.
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -56,16 +58,19 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
             at = end
 
 
-def word_hashes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, lower: bool = False, between: np.ndarray = _SPACE,
+                first_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash every word of every text.
 
     Returns the 64-bit hashes in reading order, the index of each text's first word (one entry
-    more than texts), and the byte position where each word starts.  ``lower`` folds A-Z first.
+    more than texts), and the byte position where each word starts.  ``lower`` folds A-Z first,
+    ``between`` marks the bytes that separate words, and ``first_bytes`` hashes only the start of
+    each word.
     """
     data, offsets = text_bytes(column)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(0, np.int64)
-    space = _SPACE[data]
+    space = between[data]
     first = np.empty(len(data), bool)
     first[0] = True
     first[1:] = space[:-1]
@@ -80,7 +85,10 @@ def word_hashes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.n
     powers = np.cumprod(powers, dtype=np.uint64)
     values = _BYTE_VALUES[_LOWER[data[starts[0]:]] if lower else data[starts[0]:]]
     values[space[starts[0]:]] = 0
-    values *= powers[np.arange(len(values)) - np.repeat(starts - starts[0], spans)]
+    place = np.arange(len(values)) - np.repeat(starts - starts[0], spans)
+    values *= powers[place]
+    if first_bytes:
+        values[place >= first_bytes] = 0
     return mix(np.add.reduceat(values, starts - starts[0])), bounds, starts
 
 
