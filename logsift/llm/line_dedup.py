@@ -49,14 +49,12 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -
     distinct = places.groupBy("line").agg(F.min("place").alias("place"), F.first("bands").alias("bands"))
     distinct = stored(distinct, f"{folder}/lines")
 
-    # Every line is a candidate partner of the first and the last line, in a random order, of each
+    # Every line is a candidate partner of the lines with the smallest and the largest hash in each
     # band it falls in, so a band of any size gives two pairs a line and no more.
     bands = distinct.select("line", F.explode(F.array_distinct("bands")).alias("band"))
-    order = F.struct(F.xxhash64("line", "band").alias("rank"), F.col("line").alias("line"))
-    shared = (bands.groupBy("band").agg(F.min(order).alias("first"), F.max(order).alias("last"))
-              .where("first.line <> last.line"))
+    shared = bands.groupBy("band").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first < last")
     pairs = (bands.join(shared, "band")
-             .select(F.col("line").alias("a"), F.explode(F.array("first.line", "last.line")).alias("b"))
+             .select(F.col("line").alias("a"), F.explode(F.array("first", "last")).alias("b"))
              .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     pairs = stored(pairs, f"{folder}/pairs")
 
