@@ -21,7 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsift.llm.components import connected_components, stored
@@ -32,9 +32,9 @@ from logsift.session import run_folder
 PROFILE = 128
 #: Shingles of the documents that live in one home, and of the visitors compared with it at once.
 HOME_SHINGLES, VISITOR_SHINGLES = 60_000, 500_000
-#: Cost model of the allocation: the share of a set's shingles that may be boilerplate, and the
-#: rows' worth of work expected from one segment whose shingles all are boilerplate.
-BOILERPLATE, COLLISION_ROWS = 0.3, 20.0
+#: Cost model of the allocation: how many shingles of a set may be boilerplate that many documents
+#: share, and the rows' worth of work expected from a segment with nothing but boilerplate.
+BOILERPLATE, COLLISION_ROWS = 25, 20.0
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,8 @@ def scheme(band: int, percent: int) -> Scheme:
 
     def cost(segments: int) -> float:
         around, each = needed - segments, size / segments
-        return segments + around * each + COLLISION_ROWS * segments * np.exp(-each * (1 - BOILERPLATE))
+        own = 1 - min(0.8, BOILERPLATE / size)
+        return segments + around * each + COLLISION_ROWS * segments * np.exp(-each * own)
 
     fewest = max((needed + 1) // 2, 1)
     tried = np.unique(np.linspace(fewest, needed, 33).astype(int))
@@ -114,10 +115,13 @@ def document_shingles(column: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def _summaries(width: int, percent: int):
-    """For each document: the size of its set, a 64-bit digest, a size profile and the index keys."""
+    """For each document: the size of its set, a 64-bit digest, a size profile and the index keys.
+
+    Only the first of several copies in a task brings its keys.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.seterr(over="ignore")
-        starts = band_starts(percent)
+        starts, seen = band_starts(percent), set()
         for batch in slices(batches):
             sizes, nodes, profiles, keys = [], [], [], []
             for s in document_shingles(batch.column("text"), width):
@@ -131,6 +135,10 @@ def _summaries(width: int, percent: int):
                 nodes.append(int(digest.view(np.int64)[0]))
                 profiles.append(np.bincount((s >> np.uint64(40)).astype(np.int64) % PROFILE,
                                             minlength=PROFILE).astype("<u4").tobytes())
+                if nodes[-1] in seen:
+                    keys.append(None)
+                    continue
+                seen.add(nodes[-1])
                 band = int(np.searchsorted(starts, len(s), "right")) - 1
                 keys.append(np.unique(np.concatenate(
                     [segment_keys(s, b, percent) for b in (band, band + 1)])).view(np.int64))
@@ -239,12 +247,12 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5, perc
                                      "node long, profile binary, keys array<long>"), f"{folder}/summary")
     filled = summary.where("node is not null")
 
-    # Keys that more than one node has; each names the node that comes first in a random order.
+    # Keys that more than one node has; the smallest digest among them leads.
     keys = filled.select("node", F.explode("keys").alias("key"))
-    rank = F.struct(F.xxhash64("node").alias("rank"), F.col("node").alias("node"))
-    shared = (keys.groupBy("key").agg(F.min(rank).alias("first"), F.max(rank).alias("last"))
-              .where("first.node <> last.node").select("key", F.col("first.node").alias("leader")))
-    met = stored(keys.join(shared, "key").distinct(), f"{folder}/met")
+    owners = Window.partitionBy("key")
+    met = stored(keys.select("key", "node", F.min("node").over(owners).alias("leader"),
+                             F.max("node").over(owners).alias("last"))
+                 .where("leader < last").drop("last").distinct(), f"{folder}/met")
 
     # Nodes with the same usual leader live together, in as many homes as their sizes ask for.
     nodes = (filled.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("at"),
