@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 #: and word-end BPE vocabularies cut a text at these places too, so encoding the pieces one by one
 #: gives the ids of the whole.  A text with other white space isn't covered by the pieces.
 _PIECES = re.compile(r" ?\S+|\n(?!\s)|\n+(?=\n\S)")
-MOST_WORDS = 600_000
+MOST_WORDS = 1_000_000
 
 
 def tokenizer_path(name: str) -> str:
@@ -23,18 +23,29 @@ def tokenizer_path(name: str) -> str:
 
 
 class WordEncoder:
-    """Encodes texts by looking up words met before; forgets them after ``MOST_WORDS``."""
+    """Encodes texts by looking up words met before; beyond ``MOST_WORDS`` it forgets the rarer half."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(0, np.int64)
         self.counts = np.zeros(0, np.int64)
+        self.hits = np.zeros(0, np.int64)
+
+    def _gather(self, words: np.ndarray) -> np.ndarray:
+        counts = self.counts[words]
+        ends = np.cumsum(counts)
+        return self.ids[np.repeat(self.starts[words] - ends + counts, counts) + np.arange(counts.sum())]
+
+    def _forget(self) -> None:
+        keep = np.sort(np.argsort(-self.hits, kind="stable")[:MOST_WORDS // 2])
+        keep = keep[self.hits[keep] > 1]
+        names = list(self.known)
+        self.ids, self.counts, self.hits = self._gather(keep), self.counts[keep], self.hits[keep] // 2
+        self.starts = np.cumsum(self.counts) - self.counts
+        self.known = {names[k]: i for i, k in enumerate(keep.tolist())}
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has; null is empty."""
@@ -43,22 +54,24 @@ class WordEncoder:
             text = text or ""
             found = _PIECES.findall(text)
             pieces.append(found if sum(map(len, found)) == len(text) else [text])
-        new = [p for p in dict.fromkeys(chain.from_iterable(pieces)) if p not in self.known]
-        if new:
+        flat = list(chain.from_iterable(pieces))
+        words = np.fromiter(map(self.known.get, flat, repeat(-1)), np.int64, len(flat))
+        missing = np.flatnonzero(words < 0).tolist()
+        if missing:
+            new = list(dict.fromkeys(flat[i] for i in missing))
             found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             counts = np.fromiter(map(len, found), np.int64, len(found))
             self.known.update(zip(new, range(len(self.counts), len(self.counts) + len(new)), strict=True))
             self.starts = np.append(self.starts, len(self.ids) + np.cumsum(counts) - counts)
             self.counts = np.append(self.counts, counts)
+            self.hits = np.append(self.hits, np.zeros(len(new), np.int64))
             self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, counts.sum()))
-        words = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), np.int64)
-        counts = self.counts[words]
-        ends = np.cumsum(counts)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.ids[np.repeat(self.starts[words] - ends + counts, counts) + np.arange(total)]
-        upto = np.concatenate([[0], ends])[np.cumsum([0, *map(len, pieces)])]
+            words[missing] = [self.known[flat[i]] for i in missing]
+        self.hits += np.bincount(words, minlength=len(self.hits))
+        ids = self._gather(words)
+        upto = np.concatenate([[0], np.cumsum(self.counts[words])])[np.cumsum([0, *map(len, pieces)])]
         if len(self.known) > MOST_WORDS:
-            self.forget()
+            self._forget()
         return ids, np.diff(upto)
 
 
