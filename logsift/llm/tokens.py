@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 #: and word-end BPE vocabularies cut a text at these places too, so encoding the pieces one by one
 #: gives the ids of the whole.  A text with other white space isn't covered by the pieces.
 _PIECES = re.compile(r" ?\S+|\n(?!\s)|\n+(?=\n\S)")
-MOST_WORDS = 1_000_000
+MOST_WORDS = 800_000
 
 
 def tokenizer_path(name: str) -> str:
