@@ -112,12 +112,14 @@ def distinct_by_fields(arr: Column, fields: Sequence[str]) -> Column:
 
 
 def json_member_text(doc: Column, member: str) -> Column:
-    """Raw JSON text of a top-level member; NULL if the document is not valid JSON.
+    """Raw JSON text of a top-level member; NULL if the document is not one valid JSON object.
 
-    The whole document is parsed, so a truncated document gives NULL even when the member
-    itself appears before the damage.
+    The document is parsed as the only element of an array, so truncated documents, text after
+    the end, a second document and single quotes all give NULL, wherever the member stands.
     """
-    return F.from_json(doc, f"`{member}` STRING").getField(member)
+    parsed = F.from_json(F.concat(F.lit("["), doc, F.lit("]")), f"ARRAY<STRUCT<`{member}`: STRING>>",
+                         {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, parsed.getItem(0).getField(member))
 
 
 def json_typed(text: Column, ddl: str) -> Column:

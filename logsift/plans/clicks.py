@@ -21,7 +21,7 @@ from logsift.session import run_folder
 from logsift.sinks.parquet import replace_partitions, write_parquet_by_time
 from logsift.sinks.text import write_tsv_reports
 from logsift.sources.datasets import CLICK_FEATURES_DDL, LogStore, path_hour, read_table
-from logsift.sources.hours import anchor_hour, hour_label
+from logsift.sources.hours import anchor_hour, hour_label, hour_path
 
 # Placeholder measures of the group likelihood job: no predictions exist yet, so every slot
 # occurrence counts as 12345 impressions with prediction total 0.123 and log loss 1.111.
@@ -44,11 +44,18 @@ def run_hourly_click_features(spark: SparkSession, store: LogStore, anchor: str,
                               skip_missing: bool = False) -> str:
     """The scheduled job: tag one file hour and write it as Parquet under its hour path.
 
-    Fails if the hour's target path exists.
+    Fails if the hour's target path exists.  An hour without kept rows gives an empty folder.
     """
     hour = anchor_hour(anchor)
     df = store.read(spark, "imp_clicks", CLICK_FEATURES_DDL, hours=[hour], skip_missing=skip_missing)
-    return write_parquet_by_time(tag_impressions(df), out_root, HOUR_TEMPLATE, keep_hour_col=True)[0]
+    tagged = tag_impressions(df)
+    written = write_parquet_by_time(tagged, out_root, HOUR_TEMPLATE, keep_hour_col=True)
+    if written:
+        return written[0]
+    # No row of the hour was kept: leave an empty folder with the schema.
+    target = f"{out_root.rstrip('/')}/{hour_path(HOUR_TEMPLATE, hour).rstrip('/')}"
+    tagged.limit(0).write.parquet(target)
+    return target
 
 
 def placeholder_group_totals(tagged: DataFrame) -> DataFrame:

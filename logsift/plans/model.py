@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
@@ -22,7 +22,7 @@ from logsift.session import run_folder
 from logsift.sources.datasets import CLICK_FEATURES_DDL, read_table
 from logsift.sources.hours import utc_date_of_epoch_seconds
 
-NUM_FEATURES = 1 << 20
+NUM_FEATURES = 1 << 18
 
 
 def tagged_with_day(spark: SparkSession, root: str) -> DataFrame:
@@ -42,12 +42,10 @@ def split_holdout(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(~is_holdout), tagged.where(is_holdout)
 
 
-def click_pipeline(reg: float = 0.03, max_iter: int = 20, min_rows: float = 20) -> Pipeline:
-    """Labels seen on fewer than ``min_rows`` training rows are left out: they cannot be
-    estimated and only add variance."""
+def click_pipeline(reg: float = 0.03, max_iter: int = 20, width: int = NUM_FEATURES) -> Pipeline:
+    """Logistic regression on every non-NULL label, hashed into ``width`` features."""
     return Pipeline(stages=[
-        CountVectorizer(inputCol="labels", outputCol="features", minDF=min_rows, binary=True,
-                        vocabSize=NUM_FEATURES),
+        HashingTF(inputCol="labels", outputCol="features", numFeatures=width, binary=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter,
                            elasticNetParam=0.0, standardization=False),
     ])

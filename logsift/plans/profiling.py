@@ -25,7 +25,6 @@ from logsift.sinks.text import write_single_sorted_tsv
 from logsift.sources.datasets import schema_of
 
 BATCH = 100
-PROBE_ROWS = 10_000
 DEFAULT_EXCLUDE = ("fake_id", "timestamp")
 CATALOG_COLUMNS = ["schema_DDL", "schema1d_name", "schema1d_type", "is_nonempty"]
 PROVIDERS = ("bid_requests", "native_requests", "imp_clicks", "imp_conversions", "sparse_records")
@@ -46,28 +45,6 @@ def _leaf_rows(spark: SparkSession, leaves: Sequence[Leaf]) -> DataFrame:
                                        "schema1d_type STRING, is_map BOOLEAN")
 
 
-def _any_per_leaf(df: DataFrame, preds: dict[int, Column], probe_rows: int = PROBE_ROWS) -> dict[int, bool]:
-    """Whether each predicate holds on some row, stopping early where possible.
-
-    A first pass looks only at the first rows of each split; every leaf not found there is then
-    aggregated over the whole table, reading just its columns, so the answer is always exact.
-    """
-    found: dict[int, bool] = {}
-    todo = dict(preds)
-    for sample in (True, False):
-        if not todo:
-            break
-        src = df.limit(probe_rows) if sample else df
-        keys = list(todo)
-        for batch in _batches(keys):
-            row = src.agg(*[F.max(todo[k].cast("int")).alias(f"l{k}") for k in batch]).first()
-            for k in batch:
-                if row[f"l{k}"] == 1:
-                    found[k] = True
-        todo = {k: v for k, v in todo.items() if k not in found}
-    return {k: found.get(k, False) for k in preds}
-
-
 def _any_over_all_rows(df: DataFrame, preds: dict[int, Column]) -> dict[int, bool]:
     """Whether each predicate holds on some row: one aggregate over the whole table per batch."""
     found: dict[int, bool] = {}
@@ -183,7 +160,7 @@ def leaf_exists(spark: SparkSession, root: str, table: str = "sparse_records") -
     """For every leaf, whether any record holds an element there (early stop where possible)."""
     df = _read(spark, root, table)
     leaves = schema_leaves(df.schema)
-    found = _any_per_leaf(df, {i: element_count(lf) > 0 for i, lf in enumerate(leaves)})
+    found = _any_over_all_rows(df, {i: element_count(lf) > 0 for i, lf in enumerate(leaves)})
     return spark.createDataFrame([(lf.name, found[i]) for i, lf in enumerate(leaves)],
                                  "schema1d_name STRING, exists BOOLEAN")
 

@@ -68,3 +68,11 @@ def test_flag_if_and_nonempty_filters(spark):
     df = spark.createDataFrame([(True, "x", [1]), (False, "", []), (None, None, None)], "b boolean, s string, a array<int>")
     got = [tuple(r) for r in df.select(flag_if(F.col("b")), nonempty_string(F.col("s")), nonempty_array(F.col("a"))).collect()]
     assert got == [(1, True, True), (0, False, False), (0, None, False)]
+
+
+def test_json_member_needs_one_valid_document(spark):
+    # Deliberately damaged documents, made up for the test.
+    docs = ['{"a": [1, 2], "b": 3}', '{"a": 1} tail', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', "{'a': 1}", '{"a": 1', "", None]
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "i INT, d STRING")
+    got = [r.v for r in df.select("i", json_member_text(F.col("d"), "a").alias("v")).orderBy("i").collect()]
+    assert got == ["[1,2]"] + [None] * 7

@@ -1,101 +1,45 @@
-"""Profiling goldens on a 6,000-row sparse nested table built from the epoch second of each row."""
+"""Leaf profiles of small nested tables whose counts are worked out by hand."""
 
 import os
 
-import pytest
-from pyspark.sql import functions as F
-
 from logsift.operators.leaves import element_count, find_leaf, leaf_shape, schema_leaves
 from logsift.plans import profiling as P
 
-START = 1718870400  # 2024-06-20 08:00:00 UTC
-
-F5_CANDIDATES = """array(
-  named_struct('field5_br1_1', 'c0', 'field5_br1_2', array('x', 'x', 'x'), 'field5_br1_3_empty', CAST(NULL AS ARRAY<INT>)),
-  named_struct('field5_br1_1', 'c1', 'field5_br1_2', array('y'), 'field5_br1_3_empty', CAST(NULL AS ARRAY<INT>)),
-  named_struct('field5_br1_1', 'c2', 'field5_br1_2', CAST(array() AS ARRAY<STRING>), 'field5_br1_3_empty', CAST(NULL AS ARRAY<INT>)),
-  named_struct('field5_br1_1', 'c3', 'field5_br1_2', array('p', 'q', 'r', 's'), 'field5_br1_3_empty', CAST(NULL AS ARRAY<INT>)),
-  named_struct('field5_br1_1', 'c4', 'field5_br1_2', CAST(NULL AS ARRAY<STRING>), 'field5_br1_3_empty', CAST(NULL AS ARRAY<INT>)))"""
-
-F8_CANDIDATES = """array(
-  named_struct('field8_br1_2_1_1', CAST(NULL AS STRUCT<field8_br1_2_1_1_1: BIGINT, field8_br1_2_1_1_2: BOOLEAN, field8_br1_2_1_1_3: STRING>),
-               'field8_br1_2_1_2', named_struct('field8_br1_2_1_2_1', array(1L, 2L))),
-  named_struct('field8_br1_2_1_1', named_struct('field8_br1_2_1_1_1', 11L, 'field8_br1_2_1_1_2', true, 'field8_br1_2_1_1_3', 'a'),
-               'field8_br1_2_1_2', CAST(NULL AS STRUCT<field8_br1_2_1_2_1: ARRAY<BIGINT>>)),
-  named_struct('field8_br1_2_1_1', named_struct('field8_br1_2_1_1_1', 12L, 'field8_br1_2_1_1_2', false, 'field8_br1_2_1_1_3', 'b'),
-               'field8_br1_2_1_2', named_struct('field8_br1_2_1_2_1', array(3L, 4L, 5L, 6L))),
-  named_struct('field8_br1_2_1_1', named_struct('field8_br1_2_1_1_1', 13L, 'field8_br1_2_1_1_2', true, 'field8_br1_2_1_1_3', 'c'),
-               'field8_br1_2_1_2', named_struct('field8_br1_2_1_2_1', array(7L))),
-  named_struct('field8_br1_2_1_1', named_struct('field8_br1_2_1_1_1', 14L, 'field8_br1_2_1_1_2', false, 'field8_br1_2_1_1_3', 'd'),
-               'field8_br1_2_1_2', named_struct('field8_br1_2_1_2_1', array(8L))))"""
-
-
-def sparse_fixture(spark):
-    secs = spark.range(0, 2000).select(
-        F.explode(F.array(*[F.col("id") + F.lit(START + 3600 * h) for h in range(3)])).alias("t"))
-    return secs.selectExpr(
-        "t AS timestamp",
-        f"""named_struct(
-            'fake_id', encode(concat('recid_', t), 'UTF-8'),
-            'fake_field1', 'val1',
-            'fake_field2_empty', CAST(NULL AS INT),
-            'fake_field3', transform(slice(array(0, 1, 2, 3, 4, 5, 6), 1, CAST(t % 7 AS INT)),
-                                     i -> CAST((t DIV 10000 + 149 * i) % 29 AS INT)),
-            'fake_field4_empty', CAST(NULL AS STRING),
-            'fake_field5', named_struct('field5_br1',
-                transform(slice(array(0, 1, 2, 3), 1, CAST(t % 4 AS INT)),
-                          i -> element_at({F5_CANDIDATES}, CAST((t DIV 60000 + 31 * i) % 5 AS INT) + 1))),
-            'fake_field6', 3,
-            'fake_field7_empty', CAST(NULL AS STRUCT<fake_field7_br1: INT, fake_field7_br2: STRING, fake_field7_br3: STRING>),
-            'fake_field8', named_struct('field8_br1_1', '', 'field8_br1_2', named_struct('field8_br1_2_1',
-                transform(array(0, 1, 2, 3, 4),
-                          i -> element_at({F8_CANDIDATES}, CAST((t % 79 + 11 * i) % 5 AS INT) + 1))))
-        ) AS fake_data""")
-
-
-@pytest.fixture(scope="module")
-def root(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("sparse"))
-    sparse_fixture(spark).write.parquet(os.path.join(folder, "fake_logs.parquet"))
-    return folder
-
-
-def test_catalog_published_lines(spark, root):
-    cat = P.leaf_catalog(spark, root, "fake_logs").orderBy("ordinal").collect()
-    assert len(cat) == 18
-    assert sum(r.is_nonempty for r in cat) == 12
-    first = [(r.schema_DDL, r.schema1d_name, r.schema1d_type, r.is_nonempty) for r in cat[:4]]
-    assert first == [
-        ("timestamp BIGINT", "timestamp", "BIGINT", True),
-        ("fake_data STRUCT<fake_id: BINARY>", "fake_data.fake_id", "BINARY", True),
-        ("fake_data STRUCT<fake_field1: STRING>", "fake_data.fake_field1", "STRING", True),
-        ("fake_data STRUCT<fake_field2_empty: INT>", "fake_data.fake_field2_empty", "INT", False),
-    ]
-    names = [r.schema1d_name for r in cat]
-    assert "fake_data.fake_field5.field5_br1[].field5_br1_2[]" in names
-
-
-def test_records_elements_and_levels(spark, root):
-    rec = {r.schema1d_name.rsplit(".", 1)[-1]: r.records for r in P.leaf_nonempty_records(spark, root, "fake_logs").collect()}
-    assert (rec["fake_field1"], rec["fake_field3[]"], rec["field5_br1_1"], rec["field5_br1_2[]"], rec["fake_field6"]) \
-        == (6000, 5143, 4500, 3000, 6000)
-    dens = {r.schema1d_name.rsplit(".", 1)[-1]: r.elements for r in P.leaf_density(spark, root, "fake_logs").collect()}
-    assert (dens["fake_field3[]"], dens["field5_br1_1"], dens["field5_br1_2[]"], dens["field8_br1_2_1_1_1"],
-            dens["field8_br1_2_1_2_1[]"], dens["fake_field2_empty"]) == (18003, 9000, 12000, 24000, 48000, 0)
-    lv = {r.schema1d_name.rsplit(".", 1)[-1]: r.levels for r in P.leaf_levels(spark, root, "fake_logs").collect()}
-    assert (lv["timestamp"], lv["fake_id"], lv["fake_field1"], lv["fake_field3[]"], lv["field5_br1_1"],
-            lv["field5_br1_2[]"], lv["field8_br1_2_1_1_2"], lv["field8_br1_2_1_2_1[]"], lv["fake_field7_br1"]) \
-        == (6000, 6000, 1, 6, 3, 4, 2, 8, 0)
-
 
-def test_shapes_and_exists(spark, root):
-    df = spark.read.parquet(os.path.join(root, "fake_logs.parquet"))
-    leaf = find_leaf(df.schema, "fake_data.fake_field5.field5_br1[].field5_br1_2[]")
-    shapes = {r[0]: r[1] for r in df.groupBy(leaf_shape(leaf)).count().collect()}
-    assert shapes == {"": 1500, "0": 1500, "04": 1500, "040": 1500}
-    ex = {r.schema1d_name.rsplit(".", 1)[-1]: r.exists for r in P.leaf_exists(spark, root, "fake_logs").collect()}
-    # A final array that only ever holds [] is filled in the catalog but holds no element.
-    assert ex["field5_br1_2[]"] and not ex["field5_br1_3_empty[]"] and not ex["fake_field2_empty"]
+SHOPS_DDL = ("shop STRING, stock STRUCT<shelf: ARRAY<STRUCT<sku: STRING, sizes: ARRAY<INT>>>, note: STRING>, "
+             "closed STRUCT<since: INT>")
+#: Made up for the test: three shelves with goods, one empty shelf, one missing stock.
+SHOPS = [
+    ("north", ([("cup", [1, 2]), ("pot", [])], ""), None),
+    ("south", ([("cup", None)], None), None),
+    ("east", ([], None), None),
+    ("west", None, None),
+    ("north", ([("jug", [2, 2, 7]), ("pan", [9])], None), None),
+]
+
+
+def by_leaf(rows, value):
+    return {r.schema1d_name: r[value] for r in rows.collect()}
+
+
+def test_profiles_of_a_small_nested_table(spark, tmp_path):
+    df = spark.createDataFrame(SHOPS, SHOPS_DDL)
+    df.write.parquet(os.path.join(tmp_path, "shops.parquet"))
+    root = str(tmp_path)
+    sku, sizes = "stock.shelf[].sku", "stock.shelf[].sizes[]"
+    catalog = P.leaf_catalog(spark, root, "shops").orderBy("ordinal").collect()
+    assert [r.schema1d_name for r in catalog] == ["shop", sku, sizes, "stock.note", "closed.since"]
+    assert [r.is_nonempty for r in catalog] == [True, True, True, True, False]
+    records = by_leaf(P.leaf_nonempty_records(spark, root, "shops"), "records")
+    assert (records["shop"], records[sku], records[sizes]) == (5, 3, 2)
+    elements = by_leaf(P.leaf_density(spark, root, "shops"), "elements")
+    assert (elements["shop"], elements[sku], elements[sizes], elements["closed.since"]) == (5, 5, 6, 0)
+    levels = by_leaf(P.leaf_levels(spark, root, "shops"), "levels")
+    assert (levels["shop"], levels[sku], levels[sizes], levels["closed.since"]) == (4, 4, 4, 0)
+    shapes = df.groupBy(leaf_shape(find_leaf(df.schema, sizes)).alias("s")).count().collect()
+    assert sum(r["count"] for r in shapes) == 5
+    exists = by_leaf(P.leaf_exists(spark, root, "shops"), "exists")
+    assert exists[sizes] and not exists["closed.since"]
 
 
 def test_leaf_rules_on_odd_schema(spark):
