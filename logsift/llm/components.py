@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.session import run_folder
+from logsift.session import remove_own_folder, run_folder
 
 
 def stored(df: DataFrame, folder: str) -> DataFrame:
@@ -14,6 +14,12 @@ def stored(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def drop_stored(spark: SparkSession, folder: str, *names: str) -> None:
+    """Remove tables that this run stored below ``folder`` and no longer reads."""
+    for name in names:
+        remove_own_folder(spark, f"{folder}/{name}")
+
+
 def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """Label every node that has a link with one node of its component.
 
@@ -51,4 +57,6 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
             step = parents.toDF("root", "next")
             labels = stored(labels.join(step, "root", "left")
                             .select("node", F.coalesce("next", "root").alias("root")), f"{folder}/labels-{turn}")
+            drop_stored(spark, folder, f"parents-{turn}", f"labels-{turn - 1}" if turn > 2 else "parents-1")
+        drop_stored(spark, folder, f"links-{turn - 1}")
     return labels if labels is not None else edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

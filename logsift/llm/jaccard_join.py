@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logsift.llm.components import connected_components, stored
+from logsift.llm.components import connected_components, drop_stored, stored
 from logsift.llm.words import mix, slices, window_hashes, word_hashes
 from logsift.session import run_folder
 
@@ -265,16 +265,24 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5, perc
     nodes = stored(led.join(homes, "leader").withColumn(
         "home", F.xxhash64("leader", F.pmod(F.xxhash64("node"), "homes"))).drop("leader", "homes"), f"{folder}/nodes")
 
+    drop_stored(spark, folder, "led")
+
     # A node visits each later home with which it shares a key, unless the profiles rule it out.
-    placed = met.select("key", "node").join(nodes.select("node", "home"), "node")
-    across = (placed.join(placed.select("key", F.col("home").alias("to")).distinct(), "key")
-              .where("home < to").select("node", F.col("to").alias("home")).distinct())
+    placed = met.select("key", "node").join(nodes.select("node", "home", "n_shingles"), "node")
+    there = placed.groupBy("key", F.col("home").alias("to")).agg(
+        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    size = F.col("n_shingles")
+    across = (placed.join(there, "key").where("home < to")
+              .where((100 * size >= percent * F.col("least")) & (100 * F.col("most") >= percent * size))
+              .select("node", F.col("to").alias("home")).distinct())
     profiles = (nodes.select("home", "profile", "n_shingles").repartition("home").sortWithinPartitions("home")
                 .mapInArrow(_home_profiles, "home long, most binary, least long"))
     visits = (across.join(nodes.select("node", "profile"), "node").join(profiles, "home")
               .mapInArrow(_may_match(percent), "node long, home long").distinct())
     visits = stored(visits.join(nodes.select("node", "n_shingles", "at"), "node"), f"{folder}/visits")
 
+    drop_stored(spark, folder, "met")
+
     # Residents are compared with each share of the visitors to their home.
     shares = visits.groupBy("home").agg(F.ceil(F.sum("n_shingles") / VISITOR_SHINGLES).alias("shares"))
     alone = nodes.groupBy("home").agg((F.count("*") == 1).alias("alone"))
@@ -297,6 +305,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5, perc
     labels = summary.select("doc_id", "n_shingles", "node").join(roots, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
     labels = stored(labels, f"{folder}/labels")
+    drop_stored(spark, folder, "summary", "nodes", "visits", "groups")
     smallest = labels.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return labels.join(smallest, "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

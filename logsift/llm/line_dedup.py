@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm.components import connected_components, stored
+from logsift.llm.components import connected_components, drop_stored, stored
 from logsift.session import run_folder
 
 #: A shingle is up to this many characters from the start of a word on.
@@ -48,6 +48,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -
         F.xxhash64("line").alias("line"), _bands(_shingles("line")).alias("bands")), f"{folder}/places")
     distinct = places.groupBy("line").agg(F.min("place").alias("place"), F.first("bands").alias("bands"))
     distinct = stored(distinct, f"{folder}/lines")
+    drop_stored(spark, folder, "places")
 
     # Every line is a candidate partner of the lines with the smallest and the largest hash in each
     # band it falls in, so a band of any size gives two pairs a line and no more.
@@ -75,6 +76,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -
     grouped = distinct.select("line", "place").join(roots, F.col("line") == F.col("node"), "left").select(
         "line", "place", F.coalesce("root", "line").alias("root"))
     grouped = stored(grouped, f"{folder}/grouped")
+    drop_stored(spark, folder, "lines", "pairs", "shingles")
     first = grouped.groupBy("root").agg(F.min("place").alias("first"))
     keepers = grouped.join(first, "root").where("place = first").select("place")
     kept = (keepers.groupBy(F.col("place.doc_id").alias("id"), F.col("place._text_key").alias("key"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm.components import stored
+from logsift.llm.components import drop_stored, stored
 from logsift.llm.words import mix, slices, text_bytes, window_hashes, word_hashes
 from logsift.session import run_folder
 
@@ -151,6 +151,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
                                                      (F.col("start") + o + WINDOW).alias("stop")))
     spans = (hit.select("place", "text_key", F.when(F.col("place") > F.col("earliest"), whole).otherwise(some).alias("s"))
              .groupBy("place", "text_key").agg(F.array_distinct(F.flatten(F.collect_list("s"))).alias("spans")))
+    spans = stored(spans, f"{folder}/spans")
+    drop_stored(spark, folder, "index", "known", "windows")
     return docs.join(spans, ["place", "text_key"], "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, n_words long, n_removed long, kept string")
 
