@@ -39,7 +39,7 @@ BOILERPLATE, COLLISION_ROWS = 25, 20.0
 
 @dataclass(frozen=True)
 class Scheme:
-    """How the sets of one size band are cut: segments, neighbourhoods among them, empties skipped."""
+    """How the sets of one size band are cut: segments, neighbourhoods among them, segments skipped."""
 
     segments: int
     neighbourhoods: int
@@ -61,12 +61,12 @@ def scheme(band: int, percent: int) -> Scheme:
 
     Similar sets of at most ``size`` shingles differ in at most ``H`` of them.  An exact segment
     withstands no difference and a neighbourhood one, so ``segments + neighbourhoods`` must exceed
-    ``H`` plus the number of empty segments a set may leave out.  Fewer, larger segments with
+    ``H`` plus the number of segments a set may leave out because they hold too little.  Fewer, larger segments with
     neighbourhoods collide less often but write a row for each shingle in them.
     """
     size = int(band_starts(percent)[band + 1]) - 1
     needed = 2 * size * (100 - percent) // (100 + percent) + 1
-    skipped = 1 + needed // 40 if needed > 4 else 0
+    skipped = 1 + needed // 16 if needed > 4 else 0
     needed += skipped
 
     def cost(segments: int) -> float:
@@ -81,15 +81,20 @@ def scheme(band: int, percent: int) -> Scheme:
 
 
 def segment_keys(shingles: np.ndarray, band: int, percent: int) -> np.ndarray:
-    """Index keys of one set of distinct shingle hashes under the scheme of ``band``."""
+    """Index keys of one set of distinct shingle hashes under the scheme of ``band``.
+
+    Segments with one shingle or none are shared by many unrelated sets.  They are left out if the
+    scheme allows for so many, else only the empty ones, else none.  Similar sets share more
+    segments than may be left out, so one that both keep remains.
+    """
     plan = scheme(band, percent)
     segment = (shingles % np.uint64(plan.segments)).astype(np.int64)
     values = mix(shingles + np.uint64(1))
     content = np.zeros(plan.segments, np.uint64)
     np.add.at(content, segment, values)
     name = mix(np.arange(plan.segments, dtype=np.uint64) + np.uint64(band << 32))
-    filled = np.bincount(segment, minlength=plan.segments) > 0
-    keep = filled if (~filled).sum() <= plan.skipped else np.ones(plan.segments, bool)
+    size = np.bincount(segment, minlength=plan.segments)
+    keep = size >= next(least for least in (2, 1, 0) if (size < least).sum() <= plan.skipped)
     keys = [mix(content + name)[keep]]
     if plan.neighbourhoods:
         near = segment < plan.neighbourhoods
@@ -258,8 +263,10 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5, perc
     nodes = (filled.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("at"),
                                         F.first("n_shingles").alias("n_shingles"),
                                         F.first("profile").alias("profile")))
+    usual = F.filter("leaders", lambda x: 4 * x["count"] >= F.col("top"))
     led = (met.groupBy("node", "leader").count().groupBy("node")
-           .agg(F.max(F.struct("count", "leader")).getField("leader").alias("leader")).join(nodes, "node"))
+           .agg(F.max("count").alias("top"), F.collect_list(F.struct("leader", "count")).alias("leaders"))
+           .select("node", F.array_min(usual).getField("leader").alias("leader")).join(nodes, "node"))
     led = stored(led, f"{folder}/led")
     homes = led.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / HOME_SHINGLES).alias("homes"))
     nodes = stored(led.join(homes, "leader").withColumn(

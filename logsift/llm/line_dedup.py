@@ -30,7 +30,8 @@ def _bands(shingles):
 def dedup_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Keep one line of each group of equal or similar lines.
 
-    ``docs`` needs ``doc_id`` and ``text``; its other columns are kept.  Lines end at ``\\n``.  Two
+    ``docs`` needs ``doc_id`` and ``text``; its other columns are kept, but for ``n_lines`` and
+    ``n_removed``, which are replaced.  Lines end at ``\\n``.  Two
     lines are similar when the Jaccard similarity of their character shingles reaches
     ``similarity``; MinHash bands propose the pairs, which are then verified exactly.  Of each
     connected group the first line stays, by ``doc_id`` (null last), then position in the text.
@@ -40,6 +41,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -
     blank line.  Repeated rows are told apart by nothing, so each keeps the lines that any keeps.
     """
     folder = run_folder(spark, "dedup-lines")
+    docs = docs.drop("n_lines", "n_removed")
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
     lines = (keyed.select("doc_id", "_text_key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
              .where(F.col("line").rlike(r"\S")))
@@ -79,11 +81,11 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -
     drop_stored(spark, folder, "lines", "pairs", "shingles")
     first = grouped.groupBy("root").agg(F.min("place").alias("first"))
     keepers = grouped.join(first, "root").where("place = first").select("place")
-    kept = (keepers.groupBy(F.col("place.doc_id").alias("id"), F.col("place._text_key").alias("key"))
-            .agg(F.collect_set("place.at").alias("kept")))
-    with_kept = keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("_text_key") == F.col("key")), "left")
+    kept = (keepers.groupBy(F.col("place.doc_id").alias("_id"), F.col("place._text_key").alias("_key"))
+            .agg(F.collect_set("place.at").alias("_kept")))
+    with_kept = keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left")
     stays = F.filter(F.split("text", "\n"), lambda line, at: ~line.rlike(r"\S") | F.coalesce(
-        F.array_contains("kept", at), F.lit(False)))
+        F.array_contains("_kept", at), F.lit(False)))
     n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
     n_lines = F.when(F.col("text").isNull(), 0).otherwise(n_lines)
     result = with_kept.withColumn("_stays", stays).withColumn("n_lines", n_lines).withColumn(

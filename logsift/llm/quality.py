@@ -165,9 +165,11 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     """Score every whole text.
 
     ``docs`` needs ``doc_id`` and ``text``.  Returns the input rows with ``score`` (0 to 1, higher:
-    better) and ``predicted`` (1 from a score of ``CUT`` on).  Only the text decides the score.
-    Null and empty texts are scored as texts without words.
+    better) and ``predicted`` (1 from a score of ``CUT`` on), which replace
+    columns of these names.  Only the text decides the score.  Null and empty texts are scored as
+    texts without words.
     """
+    docs = docs.drop("score", "predicted")
     inner = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
     kept = docs.schema.simpleString()
 
