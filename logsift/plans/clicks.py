@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -247,11 +248,12 @@ def merge_hour_tags(spark: SparkSession, clicks: DataFrame, hour, target: str) -
     """Recompute the tags of one file hour and replace exactly that hour in ``target``.
 
     The target is partitioned by hour; the swap happens at job commit, so a failed or stopped
-    run leaves the previous version of the hour and can be rerun without duplicates.
+    run leaves the previous version of the hour and can be rerun without duplicates.  An hour that
+    no longer has a kept row ends up empty.
     """
     part = tag_impressions(clicks.where(F.col("log_hour") == F.lit(hour)))
-    replace_partitions(part.withColumn("hour_key", F.unix_seconds("log_hour")),
-                       target, ["hour_key"])
+    key = int(hour.astimezone(timezone.utc).timestamp())
+    replace_partitions(part.withColumn("hour_key", F.unix_seconds("log_hour")), target, "hour_key", processed=[key])
 
 
 def click_tags_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -262,6 +264,5 @@ def click_tags_merge(spark: SparkSession, root: str) -> DataFrame:
     """
     target = run_folder(spark, "click_tags")
     tagged = click_group_features(spark, root)
-    replace_partitions(tagged.withColumn("hour_key", F.unix_seconds("log_hour")),
-                       target, ["hour_key"])
+    replace_partitions(tagged.withColumn("hour_key", F.unix_seconds("log_hour")), target, "hour_key")
     return spark.read.parquet(target).drop("hour_key")

@@ -15,7 +15,7 @@ from logsift.operators.feedback_join import bid_rows, feedback_rows, join_feedba
 from logsift.sinks.parquet import replace_partitions
 from logsift.sinks.text import write_tsv_reports
 from logsift.sources.datasets import BID_FEEDBACK_DDL, BIDS_FOR_FEEDBACK_DDL, LogStore, read_table
-from logsift.sources.hours import anchor_hour, hour_window, hours_between
+from logsift.sources.hours import anchor_hour, hour_label, hour_window, hours_between
 
 STATUS_KEYS = ["log_hour", "creative_status_code", "no_feedback", "is_EmptyWP"]
 BAND_MICROS = 300_000_000
@@ -98,7 +98,8 @@ def run_hourly_feedback_report(spark: SparkSession, store: LogStore, anchor: str
     fb = store.read(spark, "bid_feedback", BID_FEEDBACK_DDL, hours=hour_window(hour, -1, 2),
                     skip_missing=skip_missing)
     rep = status_counts(bids, fb)
-    write_tsv_reports(rep, out_path, "log_hour", STATUS_KEYS[1:])
+    write_tsv_reports(rep, out_path, "log_hour", STATUS_KEYS[1:], label=hour_label(F.col("log_hour")),
+                      processed=[hour.strftime("%Y%m%d_%H00")])
     return rep
 
 
@@ -298,7 +299,7 @@ def write_feedback_dedup(spark: SparkSession, root: str, out_path: str) -> None:
     A rerun over the same input replaces the same partitions with the same rows.
     """
     replace_partitions(dedup_feedback(_feedback(spark, root)).withColumn("hour_key", F.unix_seconds("log_hour")),
-                       out_path, ["hour_key"])
+                       out_path, "hour_key")
 
 
 def approx_win_price_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:

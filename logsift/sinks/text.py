@@ -11,7 +11,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsift.session import path_exists
+from logsift.session import path_exists, remove_own_folder, run_folder
 
 INDEX_NAME = ""
 
@@ -36,26 +36,41 @@ def stamp_period(df: DataFrame, name: str, anchor: str | Column) -> DataFrame:
 
 
 def write_tsv_reports(df: DataFrame, path: str, report_col: str, order_by: Sequence[str],
-                      index: bool = True) -> None:
-    """Write one TSV report per value of ``report_col`` under ``path/{report_col}_part=value``.
+                      index: bool = True, label: Column | None = None,
+                      processed: Sequence[str] | None = None) -> None:
+    """Write one TSV report per value of ``report_col`` under ``path/{report_col}_part=label``.
 
     Each report is one file with a header, rows in ``order_by`` order (NULLs first) and, with
-    ``index``, an unnamed 0-based index column.  Rerunning replaces only the reports whose
-    ``report_col`` values are in ``df`` (dynamic partition overwrite); other reports stay.
-    Empty text is written as an empty field, like NULL, so the index column's name is blank.
+    ``index``, an unnamed 0-based index column.  ``label`` names the report's folder (by default
+    the value of ``report_col``).  Rerunning replaces only the reports in ``df`` and those whose
+    labels are in ``processed``, which are left with their header alone if ``df`` has no row for
+    them; other reports stay.  Empty text is written as an empty field, like NULL, so the index
+    column's name is blank.
     """
     part = f"{report_col}_part"
-    out = df
+    options = {"sep": "\t", "header": True, "emptyValue": ""}
+    out = df.withColumn(part, F.col(report_col) if label is None else label)
+    spark, staging = df.sparkSession, None
+    if processed is not None:
+        staging = run_folder(spark, "reports")
+        out.write.parquet(staging)
+        out = spark.read.schema(out.schema).parquet(staging)
+        filled = {r[0] for r in out.select(F.col(part).cast("string")).distinct().collect()}
     if index:
-        out = with_index(out, order_by, per=[report_col])
-    out = out.withColumn(part, F.col(report_col))
+        out = with_index(out, order_by, per=[part])
     (out.repartition(part)
         .sortWithinPartitions(part, *_sort_cols(order_by))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part)
-        .option("sep", "\t").option("header", True).option("emptyValue", "")
+        .options(**options)
         .csv(path))
+    if staging:
+        for value in sorted(set(processed) - filled):
+            target = f"{path.rstrip('/')}/{part}={value}"
+            if path_exists(spark, target):
+                out.drop(part).limit(0).write.mode("overwrite").options(**options).csv(target)
+        remove_own_folder(spark, staging)
 
 
 def write_single_sorted_tsv(df: DataFrame, path: str, order_by: Sequence[Column],

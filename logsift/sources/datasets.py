@@ -17,14 +17,16 @@ a declared field that a file lacks reads as NULL.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import datetime
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from logsift.session import glob_matches
+from logsift.session import glob_matches, path_exists
 from logsift.sources.hours import hour_path
 
 # Full declared schemas of the log datasets (every field nullable).
@@ -114,6 +116,9 @@ class LogStore:
     root: str
     layout: str = "flat"
     template: str = HOURLY_TEMPLATE
+    #: Hour templates of datasets that are filed differently, such as ``ads/clicks/%Y%m%d/%H-%M``:
+    #: below ``root``, or absolute.
+    templates: Mapping[str, str] = field(default_factory=dict)
 
     def dataset_path(self, name: str) -> str:
         if self.layout == "flat":
@@ -122,7 +127,14 @@ class LogStore:
 
     def hour_glob(self, name: str, hour: datetime) -> str:
         """Glob of every minute file of one hour of a dataset (``hourly`` layout)."""
-        return f"{self.dataset_path(name)}/{hour_path(self.template, hour)}*"
+        return f"{hour_path(self.hour_template(name), hour)}*"
+
+    def hour_template(self, name: str) -> str:
+        """The full path template of a dataset's hours (``hourly`` layout)."""
+        own = self.templates.get(name)
+        if own is None:
+            return f"{self.dataset_path(name)}/{self.template}"
+        return own if own.startswith("/") or "://" in own else f"{self.root.rstrip('/')}/{own}"
 
     def read(
         self,
@@ -134,8 +146,8 @@ class LogStore:
     ) -> DataFrame:
         """Read a dataset, optionally only the given file hours, with a declared schema.
 
-        With ``schema=None`` the files' own schema is used.  In the ``hourly`` layout a missing
-        hour fails the read unless ``skip_missing`` is set.
+        With ``schema=None`` the files' own schema is used.  A missing hour fails the read unless
+        ``skip_missing`` is set: one without files, or without rows in the ``flat`` layout.
         """
         if isinstance(schema, str):
             schema = schema_of(schema)
@@ -145,24 +157,30 @@ class LogStore:
         if self.layout == "partitioned":
             df = spark.read.parquet(self.dataset_path(name))
             if hours is not None:
+                if not skip_missing:
+                    folder = self.dataset_path(name)
+                    _require(name, hours, [h for h in hours if path_exists(
+                        spark, f"{folder}/hour_key={int(h.timestamp())}")])
                 df = df.where(F.col("hour_key").isin([int(h.timestamp()) for h in hours]))
             df = df.drop("hour_key")
             return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) if schema else df
         df = reader.parquet(self.dataset_path(name))
         if hours is not None:
-            df = df.where(F.col("log_hour").isin([F.lit(h) for h in hours]))
+            wanted = F.col("log_hour").isin([F.lit(h) for h in hours])
+            if not skip_missing:
+                found = (spark.read.schema("log_hour TIMESTAMP").parquet(self.dataset_path(name)).where(wanted)
+                         .select(F.unix_seconds("log_hour")).distinct().collect())
+                _require(name, hours, [datetime.fromtimestamp(r[0], timezone.utc) for r in found])
+            df = df.where(wanted)
         return df
 
     def _read_hourly(self, spark, name, schema, hours, skip_missing):
         if hours is None:
             raise ValueError("the hourly layout needs the list of hours to read")
-        globs = []
-        for h in hours:
-            g = self.hour_glob(name, h)
-            if glob_matches(spark, g):
-                globs.append(g)
-            elif not skip_missing:
-                raise FileNotFoundError(f"missing hour {h:%Y-%m-%d %H}:00 of {name}: {g}")
+        found = [h for h in hours if glob_matches(spark, self.hour_glob(name, h))]
+        if not skip_missing:
+            _require(name, hours, found)
+        globs = [self.hour_glob(name, h) for h in found]
         if schema is not None and "log_hour" in schema.fieldNames():
             schema = StructType([f for f in schema.fields if f.name != "log_hour"])
         reader = spark.read if schema is None else spark.read.schema(schema)
@@ -172,17 +190,30 @@ class LogStore:
                 raise FileNotFoundError(f"no hour of {name} found")
             return empty.withColumn("log_hour", F.lit(None).cast("timestamp"))
         df = reader.parquet(*globs)
-        return df.withColumn("log_hour", path_hour(F.col("_metadata.file_path")))
-
-
-def path_hour(path):
-    """The hour encoded in a ``.../yyyy/MM/dd/HHH/...`` path, as a UTC timestamp."""
-    m = r"/(\d{4})/(\d{2})/(\d{2})/(\d{2})H/"
-    text = F.concat(
-        F.regexp_extract(path, m, 1), F.lit("-"), F.regexp_extract(path, m, 2), F.lit("-"),
-        F.regexp_extract(path, m, 3), F.lit("T"), F.regexp_extract(path, m, 4), F.lit(":00:00Z"),
-    )
-    return F.to_timestamp(text, "yyyy-MM-dd'T'HH:mm:ssXXX")
+        return df.withColumn("log_hour", path_hour(F.col("_metadata.file_path"), self.hour_template(name)))
+
+
+def _require(name: str, hours: list[datetime], found: list[datetime]) -> None:
+    missing = sorted(set(hours) - set(found))
+    if missing:
+        raise FileNotFoundError(f"missing hours of {name}: " + ", ".join(f"{h:%Y-%m-%d %H}:00" for h in missing[:5]))
+
+
+def path_hour(path: Column, template: str = HOURLY_TEMPLATE) -> Column:
+    """The hour that the strftime ``template`` encodes in a path, as a UTC timestamp."""
+    digits, seen, pattern = {"%Y": 4, "%m": 2, "%d": 2, "%H": 2}, [], ""
+    # What comes before the first token is the same for all hours and may be written differently.
+    for piece in re.split(r"(%[YmdHM]|\*)", template[template.index("%"):]):
+        if piece in digits:
+            pattern += rf"(\d{{{digits[piece]}}})"
+            seen.append(piece)
+        else:
+            pattern += "[^/]*" if piece in ("%M", "*") else re.escape(piece)
+    before = template[:template.index("%")].rsplit("/", 1)[-1]
+    year, month, day, hour = (F.regexp_extract(path, f"(?:^|/){re.escape(before)}{pattern}", seen.index(t) + 1)
+                              for t in digits)
+    return F.to_timestamp(F.concat(F.concat_ws("-", year, month, day), F.lit("T"), hour, F.lit(":00:00Z")),
+                          "yyyy-MM-dd'T'HH:mm:ssXXX")
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ bid's window.  A continuously running job needs no marker.
 
 from __future__ import annotations
 
+import time
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,24 +27,31 @@ from logsift.operators.feedback_join import bid_rows, feedback_rows, outcome_fla
 from logsift.plans.feedback import STATUS_KEYS
 from logsift.session import path_exists, run_folder
 from logsift.sources.datasets import BID_FEEDBACK_DDL, BIDS_FOR_FEEDBACK_DDL, schema_of
+from logsift.streaming.hourly import dataset_stream
 
 END_OF_INPUT = datetime(2999, 1, 1, tzinfo=timezone.utc)
 
 
-def _stream(spark: SparkSession, folder: str, glob: str, markers: str, ddl: str, delay: str) -> DataFrame:
-    schema = schema_of(ddl)
-    data = spark.readStream.schema(schema).option("pathGlobFilter", glob).parquet(folder)
-    mark = spark.readStream.schema(schema).parquet(markers)
+def _stream(spark: SparkSession, root: str, name: str, markers: str, ddl: str, delay: str) -> DataFrame:
+    data = dataset_stream(spark, root, name, ddl)
+    mark = spark.readStream.schema(schema_of(ddl)).parquet(markers)
     return data.unionByName(mark).withWatermark("log_hour", delay)
 
 
+def _part_of(key: str, *others: str):
+    return F.when(F.col(key).isNull(), F.xxhash64(*others)).otherwise(0)
+
+
 def pair_stream(bids: DataFrame, feedback: DataFrame, pad_hours: int = 1) -> DataFrame:
     """Streaming bid/feedback pairs with their outcome flags; unmatched bids once their window
-    has closed."""
-    b = bid_rows(bids)
-    f = feedback_rows(feedback)
+    has closed.
+
+    Rows without a request id match nothing; a second join key spreads them over all partitions.
+    """
+    b = bid_rows(bids).withColumn("bid_part", _part_of("bid_id", "ts_bid", "bid_hour"))
+    f = feedback_rows(feedback).withColumn("fb_part", _part_of("fb_id", "ts_feedback", "fb_hour"))
     pad = F.expr(f"INTERVAL {int(pad_hours)} HOURS")
-    cond = ((F.col("bid_id") == F.col("fb_id"))
+    cond = ((F.col("bid_id") == F.col("fb_id")) & (F.col("bid_part") == F.col("fb_part"))
             & (F.col("fb_hour") >= F.col("bid_hour") - pad)
             & (F.col("fb_hour") <= F.col("bid_hour") + pad))
     return outcome_flags(b.join(f, cond, "left_outer")).withColumnRenamed("bid_hour", "log_hour") \
@@ -70,12 +78,9 @@ def _mark_end(spark: SparkSession, markers: str, ddl: str, values: dict) -> None
     row.select(*cols).coalesce(1).write.mode("append").parquet(markers)
 
 
-
-def _await_idle_batch(q, timeout_s: float = 600.0) -> None:
+def _await_idle_batch(q) -> None:
     """Wait until the query has run a batch without input rows after its last data batch."""
-    import time
-    deadline = time.time() + timeout_s
-    while time.time() < deadline:
+    while q.isActive:
         progress = q.recentProgress
         seen_data = False
         for p in progress:
@@ -84,7 +89,7 @@ def _await_idle_batch(q, timeout_s: float = 600.0) -> None:
             elif seen_data:
                 return
         time.sleep(0.2)
-    raise TimeoutError("the closing batch did not run")
+    raise RuntimeError(f"the stream ended before its last hours were closed: {q.exception()}")
 
 
 def feedback_status_stream(spark: SparkSession, root: str, delay: str = "2 hours",
@@ -95,14 +100,17 @@ def feedback_status_stream(spark: SparkSession, root: str, delay: str = "2 hours
     With ``close_input`` the input is declared complete afterwards, so every remaining hour is
     closed and counted (the end of a bounded backfill); without it only hours whose feedback
     window has passed the watermark are counted, and a later call continues where this one
-    stopped.
+    stopped.  Closed input cannot be reopened, since its hours count rows no more: a call on a
+    ``base`` whose input was declared complete fails, and new files need a new ``base``.
     """
     base = base or run_folder(spark, "feedback_status_stream")
     bid_markers, fb_markers = f"{base}/markers/bids", f"{base}/markers/feedback"
     for m, ddl in ((bid_markers, BIDS_FOR_FEEDBACK_DDL), (fb_markers, BID_FEEDBACK_DDL)):
         spark.createDataFrame([], schema_of(ddl)).write.mode("ignore").parquet(m)
-    bids = _stream(spark, root, "bid_requests*.parquet", bid_markers, BIDS_FOR_FEEDBACK_DDL, delay)
-    fb = _stream(spark, root, "bid_feedback*.parquet", fb_markers, BID_FEEDBACK_DDL, delay)
+    if not spark.read.parquet(bid_markers).isEmpty():
+        raise RuntimeError(f"the input of {base} was declared complete; count new files under a new base")
+    bids = _stream(spark, root, "bid_requests", bid_markers, BIDS_FOR_FEEDBACK_DDL, delay)
+    fb = _stream(spark, root, "bid_feedback", fb_markers, BID_FEEDBACK_DDL, delay)
     pairs = pair_stream(bids, fb)
 
     writer = (pairs.writeStream.outputMode("append")

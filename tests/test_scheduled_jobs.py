@@ -40,8 +40,10 @@ def test_native_sizes_for_hours_from_anchor(spark, sf001, scratch):
 def test_backfill_windows_and_period_replacement(spark, sf001, scratch):
     out = os.path.join(scratch, "daily")
     store = LogStore(sf001)
-    conversions.run_backfill(spark, store, ["20250303_0000", "20250305_0000"], out, length_hours=24, step_hours=24)
-    conversions.run_backfill(spark, store, ["20250304_0000"], out, length_hours=24, step_hours=None)
+    conversions.run_backfill(spark, store, ["20250303_0000", "20250305_0000"], out, length_hours=24, step_hours=24,
+                             skip_missing=True)
+    conversions.run_backfill(spark, store, ["20250304_0000"], out, length_hours=24, step_hours=None,
+                             skip_missing=True)
     got = spark.read.parquet(out)
     want = conversions.backfill_by_period(spark, sf001).where(F.col("period").isin("20250303", "20250304", "20250305"))
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))

@@ -156,7 +156,7 @@ def test_partitioned_layout_prunes_hours(spark, sf001, scratch):
     from logsift.sinks.parquet import replace_partitions
     root = os.path.join(scratch, "tables")
     fb = spark.read.parquet(f"{sf001}/bid_feedback.parquet")
-    replace_partitions(fb.withColumn("hour_key", F.unix_seconds("log_hour")), f"{root}/bid_feedback", ["hour_key"])
+    replace_partitions(fb.withColumn("hour_key", F.unix_seconds("log_hour")), f"{root}/bid_feedback", "hour_key")
     hours = [utc(2025, 3, 4, 9), utc(2025, 3, 4, 10)]
     got = LogStore(root, layout="partitioned").read(spark, "bid_feedback", BID_FEEDBACK_DDL, hours=hours)
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")

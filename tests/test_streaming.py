@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from logsift.plans import conversions, native
@@ -79,6 +80,18 @@ def test_feedback_stream_resumes_and_closes(spark, sf001, scratch):
     assert early_hours and early_hours < {r.log_hour for r in want.select("log_hour").distinct().collect()}
 
 
+def test_feedback_stream_over_folder_tables_closes_once(spark, sf001, scratch):
+    from logsift.plans import feedback
+    from logsift.streaming import feedback as feedback_stream
+    src, base = os.path.join(scratch, "logs"), os.path.join(scratch, "fbstream")
+    for name in ("bid_requests", "bid_feedback"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{src}/{name}.parquet")
+    got = feedback_stream.feedback_status_stream(spark, src, base=base)
+    assert_same_rows(spark_rows(got), spark_rows(feedback.feedback_status_report(spark, sf001)))
+    with pytest.raises(RuntimeError, match="declared complete"):
+        feedback_stream.feedback_status_stream(spark, src, base=base)
+
+
 def test_snapshots_do_not_change_the_current_rows(spark, sf001, scratch):
     src = os.path.join(scratch, "arriving")
     os.makedirs(src)
