@@ -21,9 +21,15 @@ def _shingles(line):
 
 
 def _bands(shingles):
-    """One key per band: the shingles nearest to fixed random points under exclusive or."""
-    points = [(0x9E3779B97F4A7C15 * (i + 1) ** 3) % 2**63 for i in range(BANDS * ROWS)]
-    least = [F.array_min(F.transform(shingles, lambda s, p=p: s.bitwiseXOR(F.lit(p)))) for p in points]
+    """One key per band: the shingles nearest to fixed points under exclusive or."""
+    # Multiples of the golden ratio spread the points evenly over all signed 64-bit numbers, so that
+    # they pick different shingles.
+    points = [(0x9E3779B97F4A7C15 * (i + 1)) % 2**64 - 2**63 for i in range(BANDS * ROWS)]
+
+    def nearest(point: int):
+        return F.array_min(F.transform(shingles, lambda s: s.bitwiseXOR(F.lit(point))))
+
+    least = [nearest(p) for p in points]
     return F.array(*[F.xxhash64(F.lit(b), *least[b * ROWS:(b + 1) * ROWS]) for b in range(BANDS)])
 
 
