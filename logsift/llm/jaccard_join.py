@@ -8,9 +8,10 @@ share a segment are compared exactly.
 - ``Scheme`` decides per size band how many segments there are, which of them are also indexed by
   their one-deletion neighbourhoods, and how many empty segments may be left out.
 - Documents with the same shingle set are one node from the start, so copies cost nothing.
-- Nodes that meet in segments are grouped around shared leaders into homes of bounded size.  Nodes
-  of two homes are compared as whole matrices, once per pair of homes, instead of writing out
-  every pair of a large family of near-copies.
+- Nodes that meet in segments form families around shared leaders, which live in homes of bounded
+  size.  Nodes of two homes are compared as whole matrices, instead of writing out every pair.
+- In a family too large for one home, all nodes are first compared with its best connected node, the
+  pivot.  Those similar to it are linked already and need not meet each other.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from logsift.session import run_folder
 PROFILE = 128
 #: Shingles of the documents that live in one home, and of the visitors compared with it at once.
 HOME_SHINGLES, VISITOR_SHINGLES = 60_000, 500_000
+#: Bits of the filter that picks the texts to compare before they are shuffled; 2 ** 27 are 16 MB.
+FILTER_BITS = 1 << 27
 #: Cost model of the allocation: how many shingles of a set may be boilerplate that many documents
 #: share, and the rows' worth of work expected from a segment with nothing but boilerplate.
 BOILERPLATE, COLLISION_ROWS = 25, 20.0
@@ -235,6 +238,39 @@ def _links(width: int, percent: int):
     return run
 
 
+def _near_pivot(width: int, percent: int):
+    """Link the residents of one share of a family that are similar to its pivot, the only visitor."""
+    def run(table: pa.Table) -> pa.Table:
+        np.seterr(over="ignore")
+        nodes = np.asarray(table.column("node"))
+        at = int(np.flatnonzero(np.asarray(table.column("visitor")))[0])
+        sets = list(document_shingles(pa.concat_arrays(table.column("text").chunks), width))
+        common = np.array([np.isin(s, sets[at], assume_unique=True).sum() for s in sets])
+        union = np.array([len(s) for s in sets]) + len(sets[at]) - common
+        near = np.unique(nodes[100 * common >= percent * union])
+        return pa.table({"a": np.full(len(near), nodes[at]), "b": near})
+    return run
+
+
+def _with_texts(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add to each row of ``groups`` the text of the document that ``at`` names.
+
+    A bitmap of the wanted texts, of at most ``FILTER_BITS`` whatever the input, is broadcast so that
+    few others are shuffled.
+    """
+    def spot(key: str):
+        return F.pmod(key, F.lit(FILTER_BITS))
+
+    bits = (groups.select("at.text_key").groupBy(F.bitmap_bucket_number(spot("text_key")).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot("text_key"))).alias("bits")))
+    position = F.bitmap_bit_position(spot("text_key")).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    texts = docs.join(F.broadcast(bits), (F.bitmap_bucket_number(spot("text_key")) == F.col("bucket"))
+                      & (F.getbit(byte, position % 8) == 1), "left_semi")
+    return groups.join(texts, F.col("at.doc_id").eqNullSafe(F.col("doc_id"))
+                       & (F.col("at.text_key") == F.col("text_key"))).drop("at", "doc_id", "text_key")
+
+
 def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Size of each document's shingle set and the component of similar documents it belongs to.
 
@@ -259,32 +295,57 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5, perc
                              F.max("node").over(owners).alias("last"))
                  .where("leader < last").drop("last").distinct(), f"{folder}/met")
 
-    # Nodes with the same usual leader live together, in as many homes as their sizes ask for.
+    # Nodes with the same usual leader are one family.
     nodes = (filled.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("at"),
                                         F.first("n_shingles").alias("n_shingles"),
                                         F.first("profile").alias("profile")))
     usual = F.filter("leaders", lambda x: 4 * x["count"] >= F.col("top"))
     led = (met.groupBy("node", "leader").count().groupBy("node")
-           .agg(F.max("count").alias("top"), F.collect_list(F.struct("leader", "count")).alias("leaders"))
-           .select("node", F.array_min(usual).getField("leader").alias("leader")).join(nodes, "node"))
+           .agg(F.max("count").alias("top"), F.sum("count").alias("shared"),
+                F.collect_list(F.struct("leader", "count")).alias("leaders"))
+           .select("node", "shared", F.array_min(usual).getField("leader").alias("leader")).join(nodes, "node"))
     led = stored(led, f"{folder}/led")
-    homes = led.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / HOME_SHINGLES).alias("homes"))
-    nodes = stored(led.join(homes, "leader").withColumn(
-        "home", F.xxhash64("leader", F.pmod(F.xxhash64("node"), "homes"))).drop("leader", "homes"), f"{folder}/nodes")
 
-    drop_stored(spark, folder, "led")
-
-    # A node visits each later home with which it shares a key, unless the profiles rule it out.
-    placed = met.select("key", "node").join(nodes.select("node", "home", "n_shingles"), "node")
-    there = placed.groupBy("key", F.col("home").alias("to")).agg(
-        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    # Families that exceed one home are compared with their pivot, share by share.
+    rooms = F.ceil(F.sum("n_shingles") / HOME_SHINGLES).cast("int")
+    large = led.groupBy("leader").agg(rooms.alias("shares"), F.max(F.struct("shared", "node", "at")).alias("pivot"))
+    large = stored(large.where("shares > 1"), f"{folder}/large")
+    members = led.join(large, "leader").select(
+        "leader", F.pmod(F.xxhash64("node"), "shares").cast("int").alias("share"), "node",
+        F.lit(False).alias("visitor"), "at")
+    pivots = large.select("leader", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), "pivot.node",
+                          F.lit(True).alias("visitor"), "pivot.at")
+    near = stored(_with_texts(docs, members.unionByName(pivots)).groupBy("leader", "share")
+                  .applyInArrow(_near_pivot(width, percent), "a long, b long"), f"{folder}/near")
+
+    # A family lives in as many homes as its sizes ask for, apart from those near its pivot.
+    led = (led.join(near.toDF("pivot", "node").distinct(), "node", "left")
+           .withColumn("family", F.xxhash64("leader", "pivot")))
+    nodes = stored(led.join(led.groupBy("family").agg(rooms.alias("homes")), "family").select(
+        "node", "at", "n_shingles", "profile", "pivot",
+        F.xxhash64("family", F.pmod(F.xxhash64("node"), "homes")).alias("home")), f"{folder}/nodes")
+
+    drop_stored(spark, folder, "led", "large")
+
+    # A node visits the other homes with which it shares a key, each pair of homes in one direction,
+    # unless both are near the same pivot or the profiles rule it out.
     size = F.col("n_shingles")
-    across = (placed.join(there, "key").where("home < to")
-              .where((100 * size >= percent * F.col("least")) & (100 * F.col("most") >= percent * size))
-              .select("node", F.col("to").alias("home")).distinct())
+
+    def across(visitors: DataFrame, hosts: DataFrame, one_way: str) -> DataFrame:
+        there = met.select("key", "node").join(hosts, "node").groupBy(
+            "key", F.col("home").alias("to"), F.col("pivot").alias("to_pivot")).agg(
+            F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+        return (met.select("key", "node").join(visitors, "node").join(there, "key").where(one_way)
+                .where((100 * size >= percent * F.col("least")) & (100 * F.col("most") >= percent * size))
+                .select("node", F.col("to").alias("home")))
+
+    placed = nodes.select("node", "home", "pivot", "n_shingles")
+    settled = placed.where("pivot is not null")
+    crossing = (across(placed, placed.where("pivot is null"), "pivot is not null or home < to")
+                .unionByName(across(settled, settled, "pivot < to_pivot")).distinct())
     profiles = (nodes.select("home", "profile", "n_shingles").repartition("home").sortWithinPartitions("home")
                 .mapInArrow(_home_profiles, "home long, most binary, least long"))
-    visits = (across.join(nodes.select("node", "profile"), "node").join(profiles, "home")
+    visits = (crossing.join(nodes.select("node", "profile"), "node").join(profiles, "home")
               .mapInArrow(_may_match(percent), "node long, home long").distinct())
     visits = stored(visits.join(nodes.select("node", "n_shingles", "at"), "node"), f"{folder}/visits")
 
@@ -293,26 +354,22 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5, perc
     # Residents are compared with each share of the visitors to their home.
     shares = visits.groupBy("home").agg(F.ceil(F.sum("n_shingles") / VISITOR_SHINGLES).alias("shares"))
     alone = nodes.groupBy("home").agg((F.count("*") == 1).alias("alone"))
-    residents = (nodes.join(alone, "home").join(shares, "home", "left").where("not alone or shares is not null")
+    residents = (nodes.join(alone, "home").join(shares, "home", "left")
+                 .where("shares is not null or (not alone and pivot is null)")
                  .select("home", F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)).cast("int") - 1))
                          .alias("share"), "node", F.lit(False).alias("visitor"), "at"))
     visitors = visits.join(shares, "home").select(
         "home", F.pmod(F.xxhash64("node"), "shares").cast("int").alias("share"), "node",
         F.lit(True).alias("visitor"), "at")
     groups = stored(residents.unionByName(visitors), f"{folder}/groups")
-    wanted = groups.select("at.doc_id", "at.text_key").distinct()
-    texts = docs.alias("d").join(wanted.alias("w"), F.col("d.doc_id").eqNullSafe(F.col("w.doc_id"))
-                                 & (F.col("d.text_key") == F.col("w.text_key")), "left_semi")
-    links = (groups.alias("g").join(texts.alias("t"), F.col("g.at.doc_id").eqNullSafe(F.col("t.doc_id"))
-                                    & (F.col("g.at.text_key") == F.col("t.text_key")))
-             .select("home", "share", "node", "visitor", "text")
-             .groupBy("home", "share").applyInArrow(_links(width, percent), "a long, b long"))
-
-    roots = connected_components(spark, links)
+    links = (_with_texts(docs, groups).groupBy("home", "share")
+             .applyInArrow(_links(width, percent), "a long, b long"))
+
+    roots = connected_components(spark, links.unionByName(near))
     labels = summary.select("doc_id", "n_shingles", "node").join(roots, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
     labels = stored(labels, f"{folder}/labels")
-    drop_stored(spark, folder, "summary", "nodes", "visits", "groups")
+    drop_stored(spark, folder, "summary", "near", "nodes", "visits", "groups")
     smallest = labels.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return labels.join(smallest, "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

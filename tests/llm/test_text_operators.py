@@ -73,6 +73,25 @@ def test_similar_documents_equal_all_pairs(spark, docs, rows, empty):
     assert jaccard_join.similar_documents(spark, empty).count() == 0
 
 
+def test_a_family_larger_than_its_homes(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "HOME_SHINGLES", 500)
+    rng = random.Random(6)
+    base, texts = words(rng, 120, 4000), []
+    for k in range(60):
+        edited = list(base)
+        for at in rng.sample(range(120), k % 4):
+            edited[at] = f"edit{k}"
+        texts.append(edited)
+    sets, root = [shingles(" ".join(t), 4) for t in texts], list(range(60))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
+                root = [root[j] if r == root[i] else r for r in root]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(spark, frame, 4, 85).collect()}
+    assert got == {i: root.index(r) for i, r in enumerate(root)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(7, 7), (5, 4)]
     got = connected_components(spark, spark.createDataFrame(links, "a long, b long")).collect()
