@@ -288,22 +288,24 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5, perc
                                      "node long, profile binary, keys array<long>"), f"{folder}/summary")
     filled = summary.where("node is not null")
 
-    # Keys that more than one node has; the smallest digest among them leads.
+    # Keys that more than one node has.
     keys = filled.select("node", F.explode("keys").alias("key"))
     owners = Window.partitionBy("key")
-    met = stored(keys.select("key", "node", F.min("node").over(owners).alias("leader"),
+    met = stored(keys.select("key", "node", F.min("node").over(owners).alias("first"),
                              F.max("node").over(owners).alias("last"))
-                 .where("leader < last").drop("last").distinct(), f"{folder}/met")
+                 .where("first < last").select("key", "node").distinct(), f"{folder}/met")
+
+    # The node with most such keys leads each of its keys: in a family of edited copies, the original.
+    shared = met.groupBy("node").agg(F.count("*").alias("shared"))
+    leaders = met.join(shared, "node").groupBy("key").agg(F.max(F.struct("shared", "node"))["node"].alias("leader"))
 
     # Nodes with the same usual leader are one family.
     nodes = (filled.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("at"),
                                         F.first("n_shingles").alias("n_shingles"),
                                         F.first("profile").alias("profile")))
-    usual = F.filter("leaders", lambda x: 4 * x["count"] >= F.col("top"))
-    led = (met.groupBy("node", "leader").count().groupBy("node")
-           .agg(F.max("count").alias("top"), F.sum("count").alias("shared"),
-                F.collect_list(F.struct("leader", "count")).alias("leaders"))
-           .select("node", "shared", F.array_min(usual).getField("leader").alias("leader")).join(nodes, "node"))
+    led = (met.join(leaders, "key").groupBy("node", "leader").count().groupBy("node")
+           .agg(F.sum("count").alias("shared"), F.max(F.struct("count", "leader"))["leader"].alias("leader"))
+           .join(nodes, "node"))
     led = stored(led, f"{folder}/led")
 
     # Families that exceed one home are compared with their pivot, share by share.
@@ -327,25 +329,20 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5, perc
 
     drop_stored(spark, folder, "led", "large")
 
-    # A node visits the other homes with which it shares a key, each pair of homes in one direction,
-    # unless both are near the same pivot or the profiles rule it out.
-    size = F.col("n_shingles")
-
-    def across(visitors: DataFrame, hosts: DataFrame, one_way: str) -> DataFrame:
-        there = met.select("key", "node").join(hosts, "node").groupBy(
-            "key", F.col("home").alias("to"), F.col("pivot").alias("to_pivot")).agg(
-            F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-        return (met.select("key", "node").join(visitors, "node").join(there, "key").where(one_way)
-                .where((100 * size >= percent * F.col("least")) & (100 * F.col("most") >= percent * size))
-                .select("node", F.col("to").alias("home")))
-
-    placed = nodes.select("node", "home", "pivot", "n_shingles")
-    settled = placed.where("pivot is not null")
-    crossing = (across(placed, placed.where("pivot is null"), "pivot is not null or home < to")
-                .unionByName(across(settled, settled, "pivot < to_pivot")).distinct())
+    # Of two homes that share a key, the nodes of the smaller one visit the other, unless both are near
+    # the same pivot or the profiles rule a node out.
+    keyed = met.join(nodes.select("node", "home", "pivot"), "node").groupBy("key", "home").agg(
+        F.first("pivot").alias("pivot"))
+    pairs = (keyed.join(keyed.toDF("key", "to", "to_pivot"), "key")
+             .where("home < to and not coalesce(pivot = to_pivot, false)").select("home", "to").distinct())
+    members = nodes.groupBy("home").agg(F.count("*").alias("members"))
+    pairs = (pairs.join(members, "home").join(members.toDF("to", "to_members"), "to")
+             .select(F.expr("if(members <= to_members, home, to)").alias("from"),
+                     F.expr("if(members <= to_members, to, home)").alias("home")))
+    guests = nodes.select("node", "profile", F.col("home").alias("from"))
     profiles = (nodes.select("home", "profile", "n_shingles").repartition("home").sortWithinPartitions("home")
                 .mapInArrow(_home_profiles, "home long, most binary, least long"))
-    visits = (crossing.join(nodes.select("node", "profile"), "node").join(profiles, "home")
+    visits = (guests.join(pairs, "from").drop("from").join(profiles, "home")
               .mapInArrow(_may_match(percent), "node long, home long").distinct())
     visits = stored(visits.join(nodes.select("node", "n_shingles", "at"), "node"), f"{folder}/visits")
 
