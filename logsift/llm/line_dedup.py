@@ -8,29 +8,54 @@ from pyspark.sql import functions as F
 from logsift.llm.components import connected_components, drop_stored, stored
 from logsift.session import run_folder
 
-#: A shingle is up to this many characters from the start of a word on.
+#: Characters of a shingle.
 SHINGLE = 12
+#: Lines are cut into pieces that start this many characters apart, so that long ones take linear time.
+PIECE = 64
 #: Signature bands and rows: lines of similarity 0.8 meet in a band with probability 0.998.
 BANDS, ROWS = 6, 2
 
 
+def _pieces(line):
+    """Overlapping pieces that hold every shingle of a line once; leading space does not count."""
+    whole = rf"\A.{{1,{SHINGLE - 1}}}\z"
+    piece = rf"(?s)(?=(.{{{SHINGLE},{PIECE + SHINGLE - 1}}}|{whole})).{{1,{PIECE}}}"
+    return F.regexp_extract_all(F.regexp_replace(line, r"\A\s+", ""), F.lit(piece), F.lit(1))
+
+
+def _starts(piece):
+    return F.sequence(F.lit(1), F.greatest(F.length(piece) - (SHINGLE - 1), F.lit(1)))
+
+
+def _shingle(piece, start):
+    return F.xxhash64(F.substring(piece, start, F.lit(SHINGLE)))
+
+
 def _shingles(line):
-    """Hashes of the distinct character shingles of a line, taken at its word starts."""
-    found = F.regexp_extract_all(line, F.lit(rf"(?:^|\s)(?=(\S.{{0,{SHINGLE - 1}}}))"), F.lit(1))
-    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
+    """Hashes of the distinct character shingles of a line, one from each position on.
 
+    A line shorter than a shingle is its own only one.
+    """
+    return F.array_distinct(F.flatten(F.transform(_pieces(line), lambda p: F.transform(
+        _starts(p), lambda at: _shingle(p, at)))))
+
+
+def _signatures(lines: DataFrame) -> DataFrame:
+    """One key per band for each distinct ``line`` with its ``text``.
 
-def _bands(shingles):
-    """One key per band: the shingles nearest to fixed points under exclusive or."""
+    A key holds the shingles nearest to fixed points under exclusive or.
+    """
     # Multiples of the golden ratio spread the points evenly over all signed 64-bit numbers, so that
     # they pick different shingles.
     points = [(0x9E3779B97F4A7C15 * (i + 1)) % 2**64 - 2**63 for i in range(BANDS * ROWS)]
-
-    def nearest(point: int):
-        return F.array_min(F.transform(shingles, lambda s: s.bitwiseXOR(F.lit(point))))
-
-    least = [nearest(p) for p in points]
-    return F.array(*[F.xxhash64(F.lit(b), *least[b * ROWS:(b + 1) * ROWS]) for b in range(BANDS)])
+    shingles = (lines.select("line", F.explode(_pieces(F.col("text"))).alias("piece"))
+                .select("line", "piece", F.explode(_starts(F.col("piece"))).alias("start"))
+                .select("line", _shingle(F.col("piece"), F.col("start")).alias("shingle")))
+    least = shingles.groupBy("line").agg(*[
+        F.min(F.col("shingle").bitwiseXOR(F.lit(p))).alias(f"least_{i}") for i, p in enumerate(points)])
+    return least.select("line", F.array(*[
+        F.xxhash64(F.lit(b), *[f"least_{i}" for i in range(b * ROWS, (b + 1) * ROWS)]) for b in range(BANDS)])
+        .alias("bands"))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -51,12 +76,11 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
     lines = (keyed.select("doc_id", "_text_key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
              .where(F.col("line").rlike(r"\S")))
-    places = stored(lines.select(
-        F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_text_key", "at").alias("place"),
-        F.xxhash64("line").alias("line"), _bands(_shingles("line")).alias("bands")), f"{folder}/places")
-    distinct = places.groupBy("line").agg(F.min("place").alias("place"), F.first("bands").alias("bands"))
-    distinct = stored(distinct, f"{folder}/lines")
-    drop_stored(spark, folder, "places")
+    places = lines.select(F.xxhash64("line").alias("line"), F.struct(
+        F.col("doc_id").isNull().alias("last"), "doc_id", "_text_key", "at").alias("place"))
+    places = places.groupBy("line").agg(F.min("place").alias("place"))
+    signatures = _signatures(lines.select(F.xxhash64("line").alias("line"), F.col("line").alias("text")))
+    distinct = stored(places.join(signatures, "line"), f"{folder}/lines")
 
     # Every line is a candidate partner of the lines with the smallest and the largest hash in each
     # band it falls in, so a band of any size gives two pairs a line and no more.
@@ -75,16 +99,17 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -
         wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("_text_key") == F.col("key")))
         .select(F.split("text", "\n").alias("lines"), F.explode("w").alias("w"))
         .select("w.line", F.element_at("lines", F.col("w.at") + 1).alias("t")).dropDuplicates(["line"]))
-    found = stored(found.select("line", _shingles("t").alias("s")), f"{folder}/shingles")
+    found = stored(found, f"{folder}/texts")
     common = F.size(F.array_intersect("sa", "sb"))
-    links = (pairs.join(found.toDF("a", "sa"), "a").join(found.toDF("b", "sb"), "b")
+    links = (pairs.join(found.toDF("a", "ta"), "a").join(found.toDF("b", "tb"), "b")
+             .select("a", "b", _shingles(F.col("ta")).alias("sa"), _shingles(F.col("tb")).alias("sb"))
              .where(common >= similarity * (F.size("sa") + F.size("sb") - common)).select("a", "b"))
 
     roots = connected_components(spark, links)
     grouped = distinct.select("line", "place").join(roots, F.col("line") == F.col("node"), "left").select(
         "line", "place", F.coalesce("root", "line").alias("root"))
     grouped = stored(grouped, f"{folder}/grouped")
-    drop_stored(spark, folder, "lines", "pairs", "shingles")
+    drop_stored(spark, folder, "lines", "pairs", "texts")
     first = grouped.groupBy("root").agg(F.min("place").alias("first"))
     keepers = grouped.join(first, "root").where("place = first").select("place")
     kept = (keepers.groupBy(F.col("place.doc_id").alias("_id"), F.col("place._text_key").alias("_key"))

@@ -137,6 +137,17 @@ def test_lines_keep_one_of_each_group(spark, empty):
     assert line_dedup.dedup_lines(spark, empty).count() == 0
 
 
+def test_lines_differ_after_any_character(spark):
+    # Headings, addresses and unspaced text made up for the test.
+    unspaced = "".join(chr(0x4E00 + i) for i in range(200))
+    lines = ["https://www.example.org/one-report", "https://www.example.org/another/page", "Wissenschaftler",
+             "Wissenschaften", unspaced[:12] + unspaced[20:90], unspaced[:12] + unspaced[110:180]]
+    near = ["x" + unspaced[20:90] + unspaced[100:190], unspaced[20:90] + unspaced[100:190]]
+    table = spark.createDataFrame(list(enumerate(lines + near)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.dedup_lines(spark, table).collect()}
+    assert got == dict(enumerate([*lines, near[0], ""]))
+
+
 def test_repeated_passages_equal_brute_force(spark, docs, rows, empty):
     seen, want = {}, []
     order = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0))
