@@ -271,16 +271,12 @@ def _with_texts(docs: DataFrame, groups: DataFrame) -> DataFrame:
                        & (F.col("at.text_key") == F.col("text_key"))).drop("at", "doc_id", "text_key")
 
 
-def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Size of each document's shingle set and the component of similar documents it belongs to.
+def similar_groups(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The group of similar documents that each row belongs to, whatever its ``doc_id``.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Two documents are linked
-    when their sets of distinct ``width``-word shingles have a Jaccard similarity of at least
-    ``percent`` / 100, exactly.  Returns one row per input row: ``doc_id``, ``n_shingles`` and
-    ``component_id``, the smallest ``doc_id`` reachable by links.
-
-    Null, empty and blank texts have no shingles and are linked with nothing; repeated rows are
-    copies like any others.  A row without ``doc_id`` can link others but names no component.
+    Takes the same input as ``similar_documents``.  Returns one row per input row: ``doc_id``,
+    ``text_key`` (``xxhash64`` of the text), ``n_shingles`` and ``root``, equal for all rows of a
+    group and null for texts without shingles.
     """
     folder = run_folder(spark, "similar-documents")
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
@@ -363,10 +359,25 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5, perc
              .applyInArrow(_links(width, percent), "a long, b long"))
 
     roots = connected_components(spark, links.unionByName(near))
-    labels = summary.select("doc_id", "n_shingles", "node").join(roots, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
+    labels = summary.select("doc_id", "text_key", "n_shingles", "node").join(roots, "node", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("root", "node").alias("root"))
     labels = stored(labels, f"{folder}/labels")
     drop_stored(spark, folder, "summary", "near", "nodes", "visits", "groups")
+    return labels
+
+
+def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Size of each document's shingle set and the component of similar documents it belongs to.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Two documents are linked
+    when their sets of distinct ``width``-word shingles have a Jaccard similarity of at least
+    ``percent`` / 100, exactly.  Returns one row per input row: ``doc_id``, ``n_shingles`` and
+    ``component_id``, the smallest ``doc_id`` reachable by links.
+
+    Null, empty and blank texts have no shingles and are linked with nothing; repeated rows are
+    copies like any others.  A row without ``doc_id`` can link others but names no component.
+    """
+    labels = similar_groups(spark, docs, width, percent)
     smallest = labels.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return labels.join(smallest, "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

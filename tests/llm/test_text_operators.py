@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from logsift.llm import (
     digest_index, jaccard_join, line_dedup, mixing, nearest, packing, quality, substring_dedup, token_files, toxicity,
 )
@@ -92,6 +93,14 @@ def test_a_family_larger_than_its_homes(spark, monkeypatch):
     assert got == {i: root.index(r) for i, r in enumerate(root)}
 
 
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    a, b, c = (" ".join(f"{k}{i}" for i in range(60)) for k in "abc")
+    table = spark.createDataFrame([(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, b), (3, None), (4, "")],
+                                  "doc_id long, text string")
+    got = corpus_pipeline.drop_similar_documents(spark, table, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(1, a), (2, b), (None, c), (3, None), (4, "")], key=str)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(7, 7), (5, 4)]
     got = connected_components(spark, spark.createDataFrame(links, "a long, b long")).collect()
