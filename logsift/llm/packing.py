@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,28 +49,30 @@ def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
 def fillings(counts: dict[int, int], room: int, waste: int, most: int = 2000) -> list[tuple[int, ...]]:
     """Sizes to put beside the largest item: fillings that leave at most ``waste``, fullest first.
 
-    Fillings are built from large sizes to small.  One is dominated, and left out, when a single
+    Fillings are built from large sizes to small, each step placing all items of one size, so that the
+    depth does not grow with the number of small items.  One is dominated, and left out, when a single
     larger remaining size could take the place of one of its items, or when an item could be added.
     """
     sizes = sorted((s for s, n in counts.items() if n and s <= room), reverse=True)
     found, steps = [], 0
 
-    def extend(chosen: tuple[int, ...], left: int, at: int) -> None:
+    def extend(chosen: tuple[int, ...], left: int, at: int, open_end: bool = True) -> None:
         nonlocal steps
         steps += 1
         if steps > most:
             return
-        open_end = True
         for k in range(at, len(sizes)):
             s = sizes[k]
-            if s <= left and chosen.count(s) < counts[s]:
-                open_end = False
-                extend((*chosen, s), left - s, k)
+            fit = min(left // s, counts[s])
+            open_end = open_end and not fit
+            for n in range(fit, 0, -1):
+                extend(chosen + (s,) * n, left - n * s, k + 1, n == fit)
                 if steps > most or (found and found[-1][0] == 0):
                     return
         if open_end and left <= waste:
-            used = set(chosen)
-            if not any(s < t <= s + left for s in used for t in sizes if chosen.count(t) < counts[t]):
+            used = Counter(chosen)
+            spare = [t for t in sizes if used[t] < counts[t]]
+            if not any(s < t <= s + left for s in used for t in spare):
                 found.append((left, chosen))
 
     extend((), room, 0)

@@ -222,6 +222,12 @@ def test_bin_completion_beats_best_fit():
     assert found <= len(best) and found == -(-sizes.sum() // 61)
 
 
+def test_packing_many_tiny_items():
+    sizes = np.array([3000] * 1000 + [1] * 2000)
+    assert packing.pack(sizes, 4096)[0].max() == 999
+    assert packing.fillings({1: 5000}, 4000, 0) == [(1,) * 4000]
+
+
 def test_nearest_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(300, 8)).astype(np.float32)
