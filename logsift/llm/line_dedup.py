@@ -12,8 +12,11 @@ from logsift.session import run_folder
 SHINGLE = 12
 #: Lines are cut into pieces that start this many characters apart, so that long ones take linear time.
 PIECE = 64
-#: Signature bands and rows: lines of similarity 0.8 meet in a band with probability 0.998.
-BANDS, ROWS = 6, 2
+#: Signature bands and rows: lines of similarity 0.8 meet in one band with probability 0.99996 and in
+#: two with 0.9993.
+BANDS, ROWS = 10, 2
+#: Lines of a band with more than this many are only compared if they share a second band.
+CROWDED = 8
 
 
 def _pieces(line):
@@ -58,13 +61,55 @@ def _signatures(lines: DataFrame) -> DataFrame:
         .alias("bands"))
 
 
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of lines whose shingle sets have at least the given Jaccard similarity."""
+    common = F.size(F.array_intersect("sa", "sb"))
+    return (pairs.join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b")
+            .select("a", "b", _shingles(F.col("ta")).alias("sa"), _shingles(F.col("tb")).alias("sb"))
+            .where(common >= similarity * (F.size("sa") + F.size("sb") - common)).select("a", "b"))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """Size and most frequent root of each ``key`` whose lines are not yet all linked."""
+    return (members.groupBy("key", "root").count().groupBy("key")
+            .agg(F.sum("count").alias("size"), F.max(F.struct("count", "root"))["root"].alias("main"),
+                 F.count("*").alias("roots")).where("roots > 1").drop("roots"))
+
+
+def _open_pairs(spark: SparkSession, lines: DataFrame, roots: DataFrame, folder: str) -> DataFrame:
+    """All pairs of lines that share a band, or two if it is crowded, and are not linked yet.
+
+    In a family of similar lines nearly all have the same root by now, so only the few others are
+    paired with every line.
+    """
+    rooted = lines.select("line", "bands").join(roots, F.col("line") == F.col("node"), "left").select(
+        "line", "bands", F.coalesce("root", "line").alias("root"))
+    members = rooted.select("line", "root", "bands", F.explode(F.array_distinct("bands")).alias("key"))
+    # The two lines of a band of two have been compared.
+    mixed = stored(_mixed(members).where("size > 2"), f"{folder}/mixed")
+    members = members.join(mixed.select("key", "size"), "key")
+    others = F.transform(F.array_remove("bands", F.col("key")), lambda other: F.xxhash64(
+        F.least("key", other), F.greatest("key", other)))
+    keys = F.when(F.col("size") > CROWDED, others).otherwise(F.array("key"))
+    members = stored(members.select("line", "root", F.explode(keys).alias("key")).distinct(), f"{folder}/members")
+    members = members.join(_mixed(members), "key")
+    outside = members.where("root <> main").select("key", F.col("line").alias("a"), F.col("root").alias("from"))
+    return _ordered(outside.join(members, "key").where("root <> from and (root = main or a < line)")
+                    .select("a", F.col("line").alias("b")))
+
+
 def dedup_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Keep one line of each group of equal or similar lines.
 
     ``docs`` needs ``doc_id`` and ``text``; its other columns are kept, but for ``n_lines`` and
     ``n_removed``, which are replaced.  Lines end at ``\\n``.  Two
     lines are similar when the Jaccard similarity of their character shingles reaches
-    ``similarity``; MinHash bands propose the pairs, which are then verified exactly.  Of each
+    ``similarity``; MinHash bands propose the pairs, which are then verified exactly until all lines
+    of a band are linked or compared.  Of each
     connected group the first line stays, by ``doc_id`` (null last), then position in the text.
 
     Returns the input rows with ``text`` without the removed lines, plus ``n_lines`` and
@@ -82,14 +127,16 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -
     signatures = _signatures(lines.select(F.xxhash64("line").alias("line"), F.col("line").alias("text")))
     distinct = stored(places.join(signatures, "line"), f"{folder}/lines")
 
-    # Every line is a candidate partner of the lines with the smallest and the largest hash in each
-    # band it falls in, so a band of any size gives two pairs a line and no more.
+    # Every line is first compared with one line of each band it falls in: the one that shares its bands
+    # with most others, in a family of edited copies the original.  That links most of a family.
     bands = distinct.select("line", F.explode(F.array_distinct("bands")).alias("band"))
-    shared = bands.groupBy("band").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first < last")
-    pairs = (bands.join(shared, "band")
-             .select(F.col("line").alias("a"), F.explode(F.array("first", "last")).alias("b"))
-             .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    pairs = stored(pairs, f"{folder}/pairs")
+    shared = bands.join(bands.groupBy("band").count().where("count > 1"), "band")
+    shared = stored(shared, f"{folder}/shared")
+    hubs = (shared.join(shared.groupBy("line").agg(F.sum("count").alias("met")), "line")
+            .groupBy("band").agg(F.max_by("line", F.struct("met", "line")).alias("hub")))
+    pairs = stored(_ordered(shared.join(hubs, "band").where("line <> hub").select(
+        F.col("line").alias("a"), F.col("hub").alias("b"))), f"{folder}/pairs")
+    drop_stored(spark, folder, "shared")
 
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(distinct, "line")
               .select(F.col("place.doc_id").alias("id"), F.col("place._text_key").alias("key"),
@@ -100,16 +147,14 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -
         .select(F.split("text", "\n").alias("lines"), F.explode("w").alias("w"))
         .select("w.line", F.element_at("lines", F.col("w.at") + 1).alias("t")).dropDuplicates(["line"]))
     found = stored(found, f"{folder}/texts")
-    common = F.size(F.array_intersect("sa", "sb"))
-    links = (pairs.join(found.toDF("a", "ta"), "a").join(found.toDF("b", "tb"), "b")
-             .select("a", "b", _shingles(F.col("ta")).alias("sa"), _shingles(F.col("tb")).alias("sb"))
-             .where(common >= similarity * (F.size("sa") + F.size("sb") - common)).select("a", "b"))
-
-    roots = connected_components(spark, links)
+    links = stored(_similar(pairs, found, similarity), f"{folder}/links")
+    linked = connected_components(spark, links)
+    rest = stored(_open_pairs(spark, distinct, linked, folder), f"{folder}/rest")
+    roots = connected_components(spark, links.unionByName(_similar(rest, found, similarity)))
     grouped = distinct.select("line", "place").join(roots, F.col("line") == F.col("node"), "left").select(
         "line", "place", F.coalesce("root", "line").alias("root"))
     grouped = stored(grouped, f"{folder}/grouped")
-    drop_stored(spark, folder, "lines", "pairs", "texts")
+    drop_stored(spark, folder, "lines", "pairs", "texts", "links", "mixed", "members", "rest")
     first = grouped.groupBy("root").agg(F.min("place").alias("first"))
     keepers = grouped.join(first, "root").where("place = first").select("place")
     kept = (keepers.groupBy(F.col("place.doc_id").alias("_id"), F.col("place._text_key").alias("_key"))

@@ -157,6 +157,28 @@ def test_lines_differ_after_any_character(spark):
     assert got == dict(enumerate([*lines, near[0], ""]))
 
 
+def test_lines_of_large_families_equal_all_pairs(spark):
+    # Boilerplate of 300 edited copies each, made up for the test; few copies are similar to most others.
+    rng, lines = random.Random(9), []
+    for _ in range(3):
+        base = [f"{rng.randrange(10**6)}" for _ in range(60)]
+        for _ in range(300):
+            edited = list(base)
+            for at in rng.sample(range(60), rng.randrange(1, 7)):
+                edited[at] = f"{rng.randrange(10**6)}"
+            lines.append(" ".join(edited))
+    sets = [{t[i:i + 12] for i in range(len(t) - 11)} for t in lines]
+    root = list(range(len(lines)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if root[i] != root[j] and len(a & sets[j]) >= 0.8 * len(a | sets[j]):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r.doc_id for r in line_dedup.dedup_lines(spark, table).where("n_removed = 0").collect()}
+    assert got == set(root)
+
+
 def test_repeated_passages_equal_brute_force(spark, docs, rows, empty):
     seen, want = {}, []
     order = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0))
