@@ -49,7 +49,9 @@ class DigestIndex:
         """
         new = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
         fresh = new.hint("merge").join(self.known().select("digest"), "digest", "left_anti")
-        (fresh.repartition(self.buckets, "digest").write.mode("append").format("parquet")
+        # All of a bucket goes to one task, whatever the number of tasks, so a load adds at most one file per bucket.
+        bucket = F.pmod(F.hash("digest"), F.lit(self.buckets))
+        (fresh.repartition(bucket).write.mode("append").format("parquet")
          .bucketBy(self.buckets, "digest").sortBy("digest").option("path", f"{self.path}/digests")
          .saveAsTable(self.table))
         self.spark.catalog.refreshTable(self.table)
