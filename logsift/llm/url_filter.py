@@ -25,12 +25,12 @@ CRAWL_RULES = (
 #: Invented addresses of the kinds that a text corpus leaves out: gambling, adult pages, medicine
 #: spam, advertising and tracking, link farms, pirated files, fake offers.
 UNWANTED = """
-royal-casino.test/slots lucky-casino-online.test/poker/bonus sports-betting.test/odds best-bets.test/tips
+royal-casino.test/slots lucky-casino-online.test/poker/bonus www.sports-betting.test/odds best-bets.test/tips
 bet-now.test/football jackpot-win.test/spin free-spins.test/slots poker-win.test/play online-lottery.test/win
-adult-videos.test/watch adult-chat.test/live xxx-tube.test/free sexy-cams.test/girls hot-escorts.test/city
-discount-pills.test/order buy-pills-online.test/viagra cheap-meds.test/pharmacy cheap-viagra.test/buy diet-pills.test/offer
+blog.adult-videos.test/watch m.adult-chat.test/live xxx-tube.test/free sexy-cams.test/girls hot-escorts.test/city
+discount-pills.test/order buy-pills-online.test/viagra blog.cheap-meds.test/pharmacy cheap-viagra.test/buy diet-pills.test/offer
 ads-server.test/banner adtrack.test/click tracking-pixel.test/p.gif click-ads.test/redirect ad-tracker.test/collect
-spam-links.test/list link-farm.test/seo seo-spam.test/backlinks farm-links.test/pages free-traffic.test/exchange
+m.spam-links.test/list link-farm.test/seo seo-spam.test/backlinks farm-links.test/pages free-traffic.test/exchange
 warez-download.test/crack torrent-free.test/keygen serial-crack.test/full free-prizes.test/claim payday-loans.test/apply
 replica-watches.test/cheap free-gift-cards.test/win get-rich-fast.test/offer cheap-followers.test/buy fake-diploma.test/order
 """
@@ -94,17 +94,18 @@ def starter_labels(spark: SparkSession) -> DataFrame:
         F.concat(F.lit("https://"), "url").alias("url"), "blocked")
 
 
-def fit_url_classifier(labelled: DataFrame, reg: float = 0.01) -> PipelineModel:
+def fit_url_classifier(labelled: DataFrame, reg: float = 0.01, cut: float = 0.6) -> PipelineModel:
     """Logistic regression on hashed n-grams of host and path.
 
     ``labelled`` is a small table of ``url`` and ``blocked`` (0 or 1); other labels are left out.
-    It needs at least one row of each label.
+    It needs at least one row of each label.  A page is blocked when its probability exceeds ``cut``,
+    which lies above one half because hosts unlike any labelled one come out near that.
     """
     rows = labelled.where(F.col("blocked").isin(0, 1)).select(
         url_grams(F.col("url")).alias("grams"), F.col("blocked").cast("double").alias("label"))
     return Pipeline(stages=[
         HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50, threshold=cut),
     ]).fit(rows)
 
 
