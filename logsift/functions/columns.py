@@ -111,15 +111,22 @@ def distinct_by_fields(arr: Column, fields: Sequence[str]) -> Column:
     )
 
 
+#: Name of the element that closes the array around a parsed JSON document.
+_END = "_end_of_document"
+
+
 def json_member_text(doc: Column, member: str) -> Column:
     """Raw JSON text of a top-level member; NULL if the document is not one valid JSON object.
 
-    The document is parsed as the only element of an array, so truncated documents, text after
-    the end, a second document and single quotes all give NULL, wherever the member stands.
+    The document is parsed as the first of two elements of an array, the second being a marker of
+    our own.  Truncated documents, text after the end (a closing bracket too), a second document,
+    single quotes and the numbers ``NaN`` and ``Infinity`` all give NULL, wherever the member stands.
     """
-    parsed = F.from_json(F.concat(F.lit("["), doc, F.lit("]")), f"ARRAY<STRUCT<`{member}`: STRING>>",
-                         {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 1, parsed.getItem(0).getField(member))
+    parsed = F.from_json(F.concat(F.lit("["), doc, F.lit(f',{{"{_END}": true}}]')),
+                         f"ARRAY<STRUCT<`{member}`: STRING, {_END}: BOOLEAN>>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = (F.size(parsed) == 2) & parsed.getItem(1).getField(_END)
+    return F.when(whole, parsed.getItem(0).getField(member))
 
 
 def json_typed(text: Column, ddl: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.columns import any_true, keyword_classify, log10_bin
-from logsift.functions.likelihood import register_likelihood_functions
+from logsift.functions.likelihood import binomial_loglik_ratio, register_likelihood_functions
 from logsift.functions.sql import register_sql_functions
 from logsift.operators.tags import (
     BID_REQUEST, INFO, group_totals, impression_cost, impression_domain, score_groups, tag_impressions,
@@ -22,7 +22,7 @@ from logsift.session import run_folder
 from logsift.sinks.parquet import replace_partitions, write_parquet_by_time
 from logsift.sinks.text import write_tsv_reports
 from logsift.sources.datasets import CLICK_FEATURES_DDL, LogStore, path_hour, read_table
-from logsift.sources.hours import anchor_hour, hour_label, hour_path
+from logsift.sources.hours import anchor_hour, hour_label, hour_path, utc_date_of_epoch_seconds
 
 # Placeholder measures of the group likelihood job: no predictions exist yet, so every slot
 # occurrence counts as 12345 impressions with prediction total 0.123 and log loss 1.111.
@@ -83,6 +83,35 @@ def group_likelihood(spark: SparkSession, root: str) -> DataFrame:
     return group_likelihood_of(tag_impressions(_clicks(spark, root)))
 
 
+def rate_drift(totals: DataFrame) -> DataFrame:
+    """Compare each group's click rate of a day with that of all its earlier days.
+
+    ``totals`` has one row per ``day`` and ``group`` with ``Nimp`` and ``sumLabel``.  The score is the
+    log-likelihood ratio of one common rate against two: 0 for equal rates, else below; NULL on a
+    group's first day.
+    """
+    register_likelihood_functions(totals.sparkSession)
+    past = Window.partitionBy("group").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    k, n, k0, n0 = (F.col(c) for c in ("sumLabel", "Nimp", "prior_sumLabel", "prior_Nimp"))
+    with_past = totals.withColumns({
+        "prior_Nimp": F.coalesce(F.sum("Nimp").over(past), F.lit(0)),
+        "prior_sumLabel": F.coalesce(F.sum("sumLabel").over(past), F.lit(0)),
+    })
+    common = (k + k0) / (n + n0)
+    ratio = binomial_loglik_ratio(k, common, n) + binomial_loglik_ratio(k0, common, n0)
+    return with_past.select("day", "group", "Nimp", "sumLabel", "prior_Nimp", "prior_sumLabel",
+                            F.when(n0 > 0, n * k0 / n0).alias("sumPred"),
+                            F.when(n0 > 0, F.least(ratio, F.lit(0.0))).alias("loglikelihoodratio"))
+
+
+def group_rate_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day and tag group, clicks against the rate of the group's own earlier days."""
+    day = utc_date_of_epoch_seconds(F.unix_seconds("log_hour"))
+    tagged = tag_impressions(_clicks(spark, root)).withColumn("day", day)
+    totals = group_totals(tagged, keys=["day"]).where(F.col("group").isNotNull())
+    return rate_drift(totals.select("day", "group", F.col("c").alias("Nimp"), "sumLabel"))
+
+
 def likelihood_summary(scored: DataFrame) -> DataFrame:
     """One line per hour: non-NULL groups and totals over all groups, the NULL group included."""
     return (scored.groupBy("log_hour")
@@ -106,7 +135,7 @@ def run_hourly_likelihood(spark: SparkSession, tagged_root: str, anchor: str, ou
     path = f"{tagged_root.rstrip('/')}/{hour.strftime(HOUR_TEMPLATE)}"
     tagged = spark.read.parquet(path)
     summary = likelihood_summary(group_likelihood_of(tagged))
-    write_tsv_reports(summary, out_path, "dateutc_24hr", ["dateutc_24hr"])
+    write_tsv_reports(summary, out_path, "dateutc_24hr", ["dateutc_24hr"], processed=[hour.strftime("%Y%m%d_%H00")])
     return summary
 
 

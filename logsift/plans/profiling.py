@@ -22,7 +22,7 @@ from logsift.operators.leaves import (
 )
 from logsift.session import run_folder
 from logsift.sinks.text import write_single_sorted_tsv
-from logsift.sources.datasets import schema_of
+from logsift.sources.datasets import LOG_TABLES, schema_of
 
 BATCH = 100
 DEFAULT_EXCLUDE = ("fake_id", "timestamp")
@@ -165,12 +165,17 @@ def leaf_exists(spark: SparkSession, root: str, table: str = "sparse_records") -
                                  "schema1d_name STRING, exists BOOLEAN")
 
 
+def _short(value: Column) -> Column:
+    """A text, or its SHA-256 if it is longer than that: equal exactly when the texts are equal."""
+    return F.when(F.length(value) > 64, F.sha2(value.cast("binary"), 256)).otherwise(value)
+
+
 def _value_pairs(df: DataFrame, leaves: Sequence[Leaf]) -> DataFrame:
-    """(leaf name, value text) for every non-NULL value of every non-map leaf."""
+    """(leaf name, short value text) for every non-NULL value of every non-map leaf."""
     pairs = F.array(*[F.struct(F.lit(lf.name).alias("leaf"), leaf_values(lf).alias("vals"))
                       for lf in leaves if not lf.is_map])
     return (df.select(F.inline(pairs))
-              .select("leaf", F.explode("vals").alias("value")))
+              .select("leaf", F.explode("vals").alias("value")).withColumn("value", _short(F.col("value"))))
 
 
 def levels_of(df: DataFrame) -> DataFrame:
@@ -337,3 +342,44 @@ def richness_by_provider(spark: SparkSession, root: str, providers: Sequence[str
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def matching_leaves(tables: dict[str, DataFrame]) -> DataFrame:
+    """Pairs of leaves of different tables that have the same type and share values.
+
+    An inverted index maps every value to the set of leaves that hold it.  Sets are as small as the
+    schemas, and only how often each distinct set occurs is expanded into pairs, so leaves are never
+    joined with each other value by value.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    names, values = [], None
+    for provider, df in sorted(tables.items()):
+        leaves = [lf for lf in schema_leaves(df.schema) if not lf.is_map]
+        ids = F.create_map(*[F.lit(v) for i, lf in enumerate(leaves, len(names)) for v in (lf.name, i)])
+        types = F.create_map(*[F.lit(v) for lf in leaves for v in (lf.name, lf.type_name)])
+        names += [(i, provider, lf.name) for i, lf in enumerate(leaves, len(names))]
+        own = _value_pairs(df, leaves).distinct().select(
+            ids[F.col("leaf")].alias("leaf"), types[F.col("leaf")].alias("type"), "value")
+        values = own if values is None else values.unionByName(own)
+    sets = (values.groupBy("type", "value").agg(F.sort_array(F.collect_set("leaf")).alias("leaves"))
+            .groupBy("leaves").agg(F.count(F.lit(1)).alias("n")))
+    # A leaf paired with itself gives its number of values.
+    shared = (sets.select(F.posexplode("leaves").alias("at", "a"), "leaves", "n")
+              .select("a", F.explode(F.slice("leaves", F.col("at") + 1, F.size("leaves"))).alias("b"), "n")
+              .groupBy("a", "b").agg(F.sum("n").alias("shared")))
+    shared = spark.createDataFrame(shared.collect(), "a INT, b INT, shared BIGINT")
+    levels = shared.where("a = b")
+    named = spark.createDataFrame(names, "id INT, provider STRING, leaf STRING")
+    for side in "ab":
+        own = (named.join(levels, named["id"] == levels["a"])
+               .select(F.col("id").alias(side), F.col("provider").alias(f"provider_{side}"),
+                       F.col("leaf").alias(f"leaf_{side}"), F.col("shared").alias(f"levels_{side}")))
+        shared = shared.join(own, side)
+    return (shared.where("provider_a <> provider_b")
+            .select("provider_a", "leaf_a", "provider_b", "leaf_b", "levels_a", "levels_b", "shared",
+                    (F.col("shared") / (F.col("levels_a") + F.col("levels_b") - F.col("shared"))).alias("similarity")))
+
+
+def provider_leaf_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of different logs that carry the same values, with how many they share."""
+    return matching_leaves({t: _read(spark, root, t) for t in LOG_TABLES})

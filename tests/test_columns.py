@@ -72,7 +72,8 @@ def test_flag_if_and_nonempty_filters(spark):
 
 def test_json_member_needs_one_valid_document(spark):
     # Deliberately damaged documents, made up for the test.
-    docs = ['{"a": [1, 2], "b": 3}', '{"a": 1} tail', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', "{'a': 1}", '{"a": 1', "", None]
+    docs = ['{"a": [1, 2], "b": 3}', '{"a": 1} tail', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', "{'a': 1}", '{"a": 1', "", None,
+            '{"a": 1}] tail', '{"a": 1}]', '{"a": 1, "b": NaN}', '{"a": Infinity}', '[{"a": 1}]', '{"a": 1},', "7", "null"]
     df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "i INT, d STRING")
     got = [r.v for r in df.select("i", json_member_text(F.col("d"), "a").alias("v")).orderBy("i").collect()]
-    assert got == ["[1,2]"] + [None] * 7
+    assert got == ["[1,2]"] + [None] * 15
