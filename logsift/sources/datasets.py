@@ -174,6 +174,26 @@ class LogStore:
             df = df.where(wanted)
         return df
 
+    def stream(self, spark: SparkSession, name: str, schema: str | StructType,
+               max_files: int | None = None, max_file_age: str = "60d") -> DataFrame:
+        """A dataset as a stream of arriving files (``hourly`` layout), in any order of their hours.
+
+        Every file below the dataset's path template is read once.  A file that was last changed more
+        than ``max_file_age`` before the newest one counts as seen, which bounds the list of files
+        that the stream remembers; the first batch takes files of any age.
+        """
+        if self.layout != "hourly":
+            raise ValueError("only datasets in hour folders are read as streams this way")
+        schema = schema_of(schema) if isinstance(schema, str) else schema
+        template = self.hour_template(name)
+        reader = (spark.readStream.schema(StructType([f for f in schema.fields if f.name != "log_hour"]))
+                  .option("maxFileAge", max_file_age))
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        files = re.sub(r"(%[YmdHM]|\*)+", "*", template)
+        df = reader.parquet(f"{files}*" if files.endswith("/") else files)
+        return df.withColumn("log_hour", path_hour(F.col("_metadata.file_path"), template))
+
     def _read_hourly(self, spark, name, schema, hours, skip_missing):
         if hours is None:
             raise ValueError("the hourly layout needs the list of hours to read")

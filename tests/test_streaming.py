@@ -106,3 +106,32 @@ def test_snapshots_do_not_change_the_current_rows(spark, sf001, scratch):
     os.rename(b, f"{src}/imp_conversions_2.parquet")
     got = hourly.conversion_value_stream(spark, src, checkpoint=cp, out=out)
     assert_same_rows(spark_rows(got), spark_rows(conversions.conversion_value_report(spark, sf001)))
+
+
+def test_feedback_stream_counts_rows_that_come_late(spark, sf001, scratch):
+    from logsift.plans import feedback
+    from logsift.streaming import feedback as feedback_stream
+    src, base = os.path.join(scratch, "arriving"), os.path.join(scratch, "fbstream")
+    os.makedirs(src)
+    files = {}
+    for name in ("bid_requests", "bid_feedback"):
+        df = spark.read.parquet(f"{sf001}/{name}.parquet")
+        # Feedback of one hour and requests of another arrive five hours after their own.
+        late = F.col("log_hour") == F.lit("2025-03-03 05:00:00" if name == "bid_feedback" else "2025-03-03 17:00:00").cast("timestamp")
+        for part, rows in (("early", ~late & (F.col("log_hour") < "2025-03-04")), ("late", late),
+                           ("rest", F.col("log_hour") >= "2025-03-04")):
+            df.where(rows).coalesce(1).write.parquet(f"{scratch}/{name}/{part}")
+            found = [f for f in os.listdir(f"{scratch}/{name}/{part}") if f.endswith(".parquet")]
+            files[name, part] = f"{scratch}/{name}/{part}/{found[0]}"
+    for part in ("early", "late", "rest"):
+        for name in ("bid_requests", "bid_feedback"):
+            os.rename(files[name, part], f"{src}/{name}_{part}.parquet")
+        got = feedback_stream.feedback_status_stream(spark, src, base=base, close_input=part == "rest")
+    want = feedback.feedback_status_report(spark, sf001)
+    assert_same_rows(spark_rows(got), spark_rows(want))
+    changes = feedback_stream.report_corrections(spark, base)
+    hours = {r.log_hour.hour for r in changes.select("log_hour").distinct().collect()}
+    assert hours == {4, 5, 6, 17} and changes.where("first_count <> final_count").count() > 0
+    final = changes.where("final_count > 0").select(*feedback.STATUS_KEYS, F.col("final_count").alias("count"))
+    touched = want.where(F.date_format("log_hour", "yyyyMMddHH").isin(["2025030304", "2025030305", "2025030306", "2025030317"]))
+    assert_same_rows(spark_rows(final), spark_rows(touched))
