@@ -170,19 +170,19 @@ def _short(value: Column) -> Column:
     return F.when(F.length(value) > 64, F.sha2(value.cast("binary"), 256)).otherwise(value)
 
 
-def _value_pairs(df: DataFrame, leaves: Sequence[Leaf]) -> DataFrame:
-    """(leaf name, short value text) for every non-NULL value of every non-map leaf."""
+def value_pairs(df: DataFrame, leaves: Sequence[Leaf], *keys: Column) -> DataFrame:
+    """(keys, leaf name, short value text) for every non-NULL value of every non-map leaf."""
     pairs = F.array(*[F.struct(F.lit(lf.name).alias("leaf"), leaf_values(lf).alias("vals"))
                       for lf in leaves if not lf.is_map])
-    return (df.select(F.inline(pairs))
-              .select("leaf", F.explode("vals").alias("value")).withColumn("value", _short(F.col("value"))))
+    return (df.select(*keys, F.inline(pairs)).select("*", F.explode("vals").alias("value")).drop("vals")
+              .withColumn("value", _short(F.col("value"))))
 
 
 def levels_of(df: DataFrame) -> DataFrame:
     """Exact distinct non-NULL values per leaf (NULL for map leaves, 0 for never-filled ones)."""
     spark = df.sparkSession
     leaves = schema_leaves(df.schema)
-    counted = (_value_pairs(df, leaves).distinct()
+    counted = (value_pairs(df, leaves).distinct()
                .groupBy("leaf").agg(F.count(F.lit(1)).alias("levels")))
     names = _leaf_rows(spark, leaves)
     out = names.join(counted, names["schema1d_name"] == counted["leaf"], "left")
@@ -206,7 +206,7 @@ def approx_leaf_levels(spark: SparkSession, root: str, rsd: float = 0.01) -> Dat
                   "sparse_records"):
         df = _read(spark, root, table)
         leaves = [lf for lf in schema_leaves(df.schema) if not lf.is_map]
-        est = (_value_pairs(df, leaves).groupBy("leaf")
+        est = (value_pairs(df, leaves).groupBy("leaf")
                .agg(F.approx_count_distinct("value", rsd).alias("est_levels")))
         names = spark.createDataFrame([(lf.name,) for lf in leaves], "schema1d_name STRING")
         parts.append(names.join(est, names["schema1d_name"] == est["leaf"], "left")
@@ -358,7 +358,7 @@ def matching_leaves(tables: dict[str, DataFrame]) -> DataFrame:
         ids = F.create_map(*[F.lit(v) for i, lf in enumerate(leaves, len(names)) for v in (lf.name, i)])
         types = F.create_map(*[F.lit(v) for lf in leaves for v in (lf.name, lf.type_name)])
         names += [(i, provider, lf.name) for i, lf in enumerate(leaves, len(names))]
-        own = _value_pairs(df, leaves).distinct().select(
+        own = value_pairs(df, leaves).distinct().select(
             ids[F.col("leaf")].alias("leaf"), types[F.col("leaf")].alias("type"), "value")
         values = own if values is None else values.unionByName(own)
     sets = (values.groupBy("type", "value").agg(F.sort_array(F.collect_set("leaf")).alias("leaves"))

@@ -136,6 +136,19 @@ class LogStore:
             return f"{self.dataset_path(name)}/{self.template}"
         return own if own.startswith("/") or "://" in own else f"{self.root.rstrip('/')}/{own}"
 
+    def missing_hours(self, spark: SparkSession, name: str, hours: list[datetime]) -> list[datetime]:
+        """Those of ``hours`` that have no files, or no rows in the ``flat`` layout."""
+        if self.layout == "hourly":
+            found = [h for h in hours if glob_matches(spark, self.hour_glob(name, h))]
+        elif self.layout == "partitioned":
+            folder = self.dataset_path(name)
+            found = [h for h in hours if path_exists(spark, f"{folder}/hour_key={int(h.timestamp())}")]
+        else:
+            rows = (spark.read.schema("log_hour TIMESTAMP").parquet(self.dataset_path(name))
+                    .where(F.col("log_hour").isin([F.lit(h) for h in hours])).select(F.unix_seconds("log_hour")).distinct())
+            found = [datetime.fromtimestamp(r[0], timezone.utc) for r in rows.collect()]
+        return sorted(set(hours) - set(found))
+
     def read(
         self,
         spark: SparkSession,
@@ -158,20 +171,15 @@ class LogStore:
             df = spark.read.parquet(self.dataset_path(name))
             if hours is not None:
                 if not skip_missing:
-                    folder = self.dataset_path(name)
-                    _require(name, hours, [h for h in hours if path_exists(
-                        spark, f"{folder}/hour_key={int(h.timestamp())}")])
+                    _require(name, self.missing_hours(spark, name, hours))
                 df = df.where(F.col("hour_key").isin([int(h.timestamp()) for h in hours]))
             df = df.drop("hour_key")
             return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) if schema else df
         df = reader.parquet(self.dataset_path(name))
         if hours is not None:
-            wanted = F.col("log_hour").isin([F.lit(h) for h in hours])
             if not skip_missing:
-                found = (spark.read.schema("log_hour TIMESTAMP").parquet(self.dataset_path(name)).where(wanted)
-                         .select(F.unix_seconds("log_hour")).distinct().collect())
-                _require(name, hours, [datetime.fromtimestamp(r[0], timezone.utc) for r in found])
-            df = df.where(wanted)
+                _require(name, self.missing_hours(spark, name, hours))
+            df = df.where(F.col("log_hour").isin([F.lit(h) for h in hours]))
         return df
 
     def stream(self, spark: SparkSession, name: str, schema: str | StructType,
@@ -197,10 +205,10 @@ class LogStore:
     def _read_hourly(self, spark, name, schema, hours, skip_missing):
         if hours is None:
             raise ValueError("the hourly layout needs the list of hours to read")
-        found = [h for h in hours if glob_matches(spark, self.hour_glob(name, h))]
+        missing = self.missing_hours(spark, name, hours)
         if not skip_missing:
-            _require(name, hours, found)
-        globs = [self.hour_glob(name, h) for h in found]
+            _require(name, missing)
+        globs = [self.hour_glob(name, h) for h in hours if h not in missing]
         if schema is not None and "log_hour" in schema.fieldNames():
             schema = StructType([f for f in schema.fields if f.name != "log_hour"])
         reader = spark.read if schema is None else spark.read.schema(schema)
@@ -213,8 +221,7 @@ class LogStore:
         return df.withColumn("log_hour", path_hour(F.col("_metadata.file_path"), self.hour_template(name)))
 
 
-def _require(name: str, hours: list[datetime], found: list[datetime]) -> None:
-    missing = sorted(set(hours) - set(found))
+def _require(name: str, missing: list[datetime]) -> None:
     if missing:
         raise FileNotFoundError(f"missing hours of {name}: " + ", ".join(f"{h:%Y-%m-%d %H}:00" for h in missing[:5]))
 

@@ -62,20 +62,25 @@ def conv_row(ts, is_app, convs, media=1, rid="r"):
 
 
 def test_conversion_report(spark):
+    # A shop's orders, made up for the test.
+    tea, cups = (1718900400, "t-1", "tea", 12.5), (1718901000, "c-1", "cups", 30.25)
     rows = [
-        conv_row(1718895336, None, None),
-        conv_row(1718895700, False, [(1718895800, "c1", "o1", 1000.0), (1718895900, "c2", "o2", 900.0)]),
-        conv_row(1718899990, True, [(1718899999, "c3", "o3", 900.0)]),
-        # Odd rows: a repeat differing only in conversion id, timestamp 0, NULL value, NULL element,
-        # NULL mobile flag with conversions, and an even media id.
-        conv_row(1718899990, True, [(5, "c4", "o4", 10.0), (5, "c5", "o4", 10.0), (0, "c6", "o6", 1.0), None]),
-        conv_row(1718899990, None, [(7, "c7", None, None), (7, "c8", None, None)]),
-        conv_row(1718899990, True, [(9, "c9", "o9", 1.0)], media=2),
+        # Two orders, one of them reported twice under another conversion id: 2 conversions, 42.75.
+        conv_row(1718898000, True, [tea, cups, (*tea[:1], "t-2", *tea[2:])], media=3),
+        # The same order on another impression counts again, a refund of the same order too: 2, 12.5 - 2.5.
+        conv_row(1718898100, True, [tea, (1718902000, "t-3", "tea", -2.5)], media=3),
+        # Another media and no app: 1 conversion without a value.
+        conv_row(1718898200, False, [(1718903000, "k-1", "kettle", None)], media=7),
+        # An unknown app flag is a group of its own: NULL and 0 times do not count, the value 0 does.
+        conv_row(1718898300, None, [(None, "p-1", "pot", 5.0), (0, "p-2", "pot", 5.0), None, (1718904000, "p-3", "pot", 0.0)], media=7),
+        # No conversions, and a media that the report leaves out.
+        conv_row(1718898400, False, [], media=3),
+        conv_row(1718898500, False, None, media=3),
+        conv_row(1718898600, True, [tea], media=4),
     ]
     df = spark.createDataFrame(rows, IMP_CONVERSIONS_DDL)
     got = sorted(tuple(r) for r in conversion_report(df).fillna(-1, ["is_app"]).collect())
-    assert got == [("20240620_1500", 1, -1, 1, None), ("20240620_1500", 1, 0, 2, 1900.0),
-                   ("20240620_1500", 1, 1, 2, 910.0)]
+    assert got == [("20240620_1500", 3, 1, 4, 52.75), ("20240620_1500", 7, -1, 1, 0.0), ("20240620_1500", 7, 0, 1, None)]
 
 
 def test_feedback_pairs(spark):
