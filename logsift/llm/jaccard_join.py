@@ -87,8 +87,9 @@ def segment_keys(shingles: np.ndarray, band: int, percent: int) -> np.ndarray:
     """Index keys of one set of distinct shingle hashes under the scheme of ``band``.
 
     Segments with one shingle or none are shared by many unrelated sets.  They are left out if the
-    scheme allows for so many, else only the empty ones, else none.  Similar sets share more
-    segments than may be left out, so one that both keep remains.
+    scheme allows for so many, else only the empty ones, else none.  A segment with a neighbourhood
+    withstands one difference more, so leaving it out counts twice.  Similar sets share more segments
+    than may be left out, so one that both keep remains.
     """
     plan = scheme(band, percent)
     segment = (shingles % np.uint64(plan.segments)).astype(np.int64)
@@ -97,7 +98,8 @@ def segment_keys(shingles: np.ndarray, band: int, percent: int) -> np.ndarray:
     np.add.at(content, segment, values)
     name = mix(np.arange(plan.segments, dtype=np.uint64) + np.uint64(band << 32))
     size = np.bincount(segment, minlength=plan.segments)
-    keep = size >= next(least for least in (2, 1, 0) if (size < least).sum() <= plan.skipped)
+    worth = 1 + (np.arange(plan.segments) < plan.neighbourhoods)
+    keep = size >= next(least for least in (2, 1, 0) if worth[size < least].sum() <= plan.skipped)
     keys = [mix(content + name)[keep]]
     if plan.neighbourhoods:
         near = segment < plan.neighbourhoods
