@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logsift.llm.training import best_cut, fold, labelled_sample, sigmoid
 from logsift.llm.words import slices, text_bytes, word_hashes
@@ -171,13 +172,13 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     """
     docs = docs.drop("score", "predicted")
     inner = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
-    kept = docs.schema.simpleString()
+    schema = StructType().add("row", docs.schema).add("score", "double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             score = sigmoid(model.logits(*model.rows(*features(batch.column("text"))))[0])
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(score)], ["row", "score"])
-    return inner.mapInArrow(run, f"row {kept}, score double").select(
+    return inner.mapInArrow(run, schema).select(
         "row.*", "score", (F.col("score") >= CUT).cast("int").alias("predicted"))
 
 
