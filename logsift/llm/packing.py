@@ -147,7 +147,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, wi
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
         for batch in slices(batches):
-            ids, starts = with_end(*encode(batch.column("text").to_pylist()), end_id)
+            ids, starts = with_end(*encode(batch.column("text")), end_id)
             ids, out = ids.astype("<u4"), []
             for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), starts[:-1].tolist(), starts[1:].tolist(),
                                     strict=True):

@@ -6,10 +6,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from logsift.llm.training import best_cut, fold, labelled_sample, sigmoid
 from logsift.llm.words import slices, text_bytes, word_hashes
@@ -170,16 +170,16 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     columns of these names.  Only the text decides the score.  Null and empty texts are scored as
     texts without words.
     """
-    docs = docs.drop("score", "predicted")
-    inner = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
-    schema = StructType().add("row", docs.schema).add("score", "double")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            score = sigmoid(model.logits(*model.rows(*features(batch.column("text"))))[0])
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(score)], ["row", "score"])
-    return inner.mapInArrow(run, schema).select(
-        "row.*", "score", (F.col("score") >= CUT).cast("int").alias("predicted"))
+    @F.pandas_udf("double")
+    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for series in texts:
+            batch = pa.RecordBatch.from_arrays([pa.array(series, pa.string())], ["text"])
+            yield pd.Series(np.concatenate([sigmoid(model.logits(*model.rows(*features(part.column("text"))))[0])
+                                            for part in slices([batch])] or [np.zeros(0)]))
+
+    # Only the text goes to Python; the rows stay where they are.
+    return docs.drop("score", "predicted").withColumn("score", score("text")).withColumn(
+        "predicted", (F.col("score") >= CUT).cast("int"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

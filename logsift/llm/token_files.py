@@ -131,7 +131,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         schema = pa.schema([("file", pa.string()), ("task", pa.int64()), ("number", pa.int64()),
                             ("n_docs", pa.int64()), ("n_ids", pa.int64())])
         for batch in slices(batches):
-            ids, starts = with_end(*encode(batch.column("text").to_pylist()), end_id)
+            ids, starts = with_end(*encode(batch.column("text")), end_id)
             names += batch.column("doc_id").to_pylist()
             parts.append((ids, np.diff(starts)))
             size += len(ids)

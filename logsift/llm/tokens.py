@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: Words with the space before them, and line feeds that stand alone or end a run.  Both byte-level
-#: and word-end BPE vocabularies cut a text at these places too, so encoding the pieces one by one
-#: gives the ids of the whole.  A text with other white space isn't covered by the pieces.
-_PIECES = re.compile(r" ?\S+|\n(?!\s)|\n+(?=\n\S)")
-MOST_WORDS = 800_000
+from logsift.llm.words import text_bytes
+
+#: Beyond this many words or ids the encoder keeps only words that several slices of text had.
+MOST_WORDS, MOST_IDS = 400_000, 4_000_000
+#: White space other than space and line feed, as UTF-8.
+_OTHER_SPACE = [bytes([b]) for b in (9, 11, 12, 13, 28, 29, 30, 31)]
+_WIDE_SPACE = [c.encode() for c in map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))]
 
 
 def tokenizer_path(name: str) -> str:
@@ -22,57 +24,89 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def word_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts cut into words with the space before them and line feeds, and where each text's pieces start.
+
+    A run of line feeds is cut before its last one.  Both byte-level and word-end BPE vocabularies cut a
+    text at these places too, so encoding the pieces one by one gives the ids of the whole.  A text with
+    other white space, or several spaces in a row, stays one piece.  Null and empty texts have none.
+    """
+    data, edges = text_bytes(texts)
+    raw = data.tobytes()
+    space, feed = data == 32, data == 10
+    white = space | feed
+    last = np.zeros(len(data), bool)
+    filled = np.flatnonzero(np.diff(edges))
+    last[edges[filled + 1] - 1] = True
+    first = np.zeros(len(data), bool)
+    first[edges[filled]] = True
+    after_feed = np.append(False, feed[:-1]) & ~first
+    before = [np.append(x[1:], False) & ~last for x in (white, space, feed)]
+    odd = (space & (before[0] | last)) | (feed & (before[1] | (last & after_feed)))
+    for code in _OTHER_SPACE:
+        if code in raw:
+            odd |= data == code[0]
+    for code in _WIDE_SPACE:
+        at = raw.find(code)
+        while at >= 0:
+            odd[at] = True
+            at = raw.find(code, at + len(code))
+    cut = first | space | (feed & ~(after_feed & before[2])) | (after_feed & ~feed)
+    for text in np.unique(np.searchsorted(edges, np.flatnonzero(odd), "right") - 1).tolist():
+        cut[edges[text] + 1:edges[text + 1]] = False
+    starts = np.flatnonzero(cut)
+    offsets = np.append(starts, len(data)).astype(np.int64)
+    pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(raw))
+    return pieces, np.searchsorted(starts, edges)
+
+
 class WordEncoder:
-    """Encodes texts by looking up words met before; beyond ``MOST_WORDS`` it forgets the rarer half."""
+    """Encodes texts by looking up words met before."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(0, np.int64)
-        self.counts = np.zeros(0, np.int64)
-        self.hits = np.zeros(0, np.int64)
+        self.starts = np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int64)
 
-    def _gather(self, words: np.ndarray) -> np.ndarray:
-        counts = self.counts[words]
+    def _gather(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some known words in a row, and where each word's ids end."""
+        counts = self.starts[words + 1] - self.starts[words]
         ends = np.cumsum(counts)
-        return self.ids[np.repeat(self.starts[words] - ends + counts, counts) + np.arange(counts.sum())]
+        return self.ids[np.repeat(self.starts[words] - ends + counts, counts) + np.arange(counts.sum())], ends
 
     def _forget(self) -> None:
-        keep = np.sort(np.argsort(-self.hits, kind="stable")[:MOST_WORDS // 2])
-        keep = keep[self.hits[keep] > 1]
+        """Keep the words used in more than one slice, but for long ones, and at most half of all."""
+        often = (self.uses > 1) & (np.diff(self.starts) <= 16)
+        keep = np.flatnonzero(often)[:MOST_WORDS // 2]
         names = list(self.known)
-        self.ids, self.counts, self.hits = self._gather(keep), self.counts[keep], self.hits[keep] // 2
-        self.starts = np.cumsum(self.counts) - self.counts
         self.known = {names[k]: i for i, k in enumerate(keep.tolist())}
+        self.ids, ends = self._gather(keep)
+        self.starts, self.uses = np.append(0, ends), self.uses[keep] // 2
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has; null is empty."""
-        pieces = []
-        for text in texts:
-            text = text or ""
-            found = _PIECES.findall(text)
-            pieces.append(found if sum(map(len, found)) == len(text) else [text])
-        flat = list(chain.from_iterable(pieces))
-        words = np.fromiter(map(self.known.get, flat, repeat(-1)), np.int64, len(flat))
-        missing = np.flatnonzero(words < 0).tolist()
-        if missing:
-            new = list(dict.fromkeys(flat[i] for i in missing))
+        pieces, edges = word_pieces(texts)
+        coded = pieces.dictionary_encode()
+        names = coded.dictionary.to_pylist()
+        places = np.fromiter(map(self.known.get, names, repeat(-1)), np.int64, len(names))
+        missing = np.flatnonzero(places < 0)
+        if len(missing):
+            new = [names[i] for i in missing.tolist()]
             found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             counts = np.fromiter(map(len, found), np.int64, len(found))
-            self.known.update(zip(new, range(len(self.counts), len(self.counts) + len(new)), strict=True))
-            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(counts) - counts)
-            self.counts = np.append(self.counts, counts)
-            self.hits = np.append(self.hits, np.zeros(len(new), np.int64))
+            places[missing] = np.arange(len(new)) + len(self.known)
+            self.known.update(zip(new, places[missing].tolist(), strict=True))
+            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(counts))
             self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, counts.sum()))
-            words[missing] = [self.known[flat[i]] for i in missing]
-        self.hits += np.bincount(words, minlength=len(self.hits))
-        ids = self._gather(words)
-        upto = np.concatenate([[0], np.cumsum(self.counts[words])])[np.cumsum([0, *map(len, pieces)])]
-        if len(self.known) > MOST_WORDS:
+            self.uses = np.append(self.uses, np.zeros(len(new), np.int64))
+        self.uses[places] += 1
+        ids, ends = self._gather(places[np.asarray(coded.indices)])
+        if len(self.known) > MOST_WORDS or len(self.ids) > MOST_IDS:
             self._forget()
-        return ids, np.diff(upto)
+        return ids, np.diff(np.append(0, ends)[edges])
 
 
 @lru_cache(maxsize=2)

@@ -221,7 +221,7 @@ def test_word_encoder_forgets_without_changing_ids(monkeypatch, rows):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         encoder, plain = WordEncoder(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
         for r in rows:
-            assert encoder.encode([r[1]])[0].tolist() == plain.encode(r[1] or "", add_special_tokens=False).ids
+            assert encoder.encode(pa.array([r[1]], pa.string()))[0].tolist() == plain.encode(r[1] or "", add_special_tokens=False).ids
 
 
 def test_packing_places_every_piece(spark, docs, rows, empty):
