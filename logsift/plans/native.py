@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.columns import first_match, json_member_text, json_typed
 from logsift.session import path_exists, run_folder
+from logsift.sinks.parquet import replace_partitions
 from logsift.sinks.text import read_tsv, write_single_sorted_tsv
 from logsift.sources.datasets import LogStore, read_table
 from logsift.sources.hours import hour_window
@@ -21,6 +22,11 @@ ASSETS_DDL = (
     "ARRAY<STRUCT<id: INT, required: INT, title: STRUCT<len: INT>, "
     "img: STRUCT<wmin: INT, hmin: INT, type: INT>, data: STRUCT<type: INT, len: INT>>>"
 )
+ASSET_DDL = ASSETS_DDL.removeprefix("ARRAY<").removesuffix(">")
+NATIVE_IDS_DDL = (
+    "BidRequest STRUCT<id: STRING, site: STRUCT<domain: STRING>, "
+    "imp: ARRAY<STRUCT<native: STRUCT<request: STRING>>>>, log_hour TIMESTAMP"
+)
 NATIVE_SLOTS_DDL = (
     "timestamp BIGINT, media_id INT, BidRequest STRUCT<site: STRUCT<domain: STRING>, "
     "imp: ARRAY<STRUCT<bidfloor: DOUBLE, bidfloorcur: STRING, native: STRUCT<request: STRING>>>>, "
@@ -107,6 +113,51 @@ def native_floor_by_size(spark: SparkSession, root: str) -> DataFrame:
                   F.avg(usd).alias("avg_floor_usd"), F.max(usd).alias("max_floor_usd")))
 
 
+def parsed_slots(df: DataFrame) -> DataFrame:
+    """One row per ad slot: where it is from, its place in the request, and each asset as JSON text.
+
+    ``items`` is NULL when the document is unreadable or has no list of assets; ``reason`` then says
+    whether there was a document.
+    """
+    slots = df.select("log_hour", F.col("BidRequest.id").alias("request_id"), F.col("BidRequest.site.domain").alias("site_domain"),
+                      F.posexplode("BidRequest.imp").alias("at", "imp"))
+    text = json_member_text(F.col("imp.native.request"), "assets")
+    items = json_typed(F.when(text.startswith("{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text), "ARRAY<STRING>")
+    return slots.select("log_hour", "request_id", "site_domain", (F.col("at") + 1).alias("slot"), items.alias("items"),
+                        F.when(F.col("imp.native.request").isNull(), "no_request").otherwise("no_assets").alias("reason"))
+
+
+def asset_rows(slots: DataFrame) -> DataFrame:
+    """One typed row per asset of ``parsed_slots``; an asset that is no object has only its place."""
+    rows = slots.select("log_hour", "request_id", "site_domain", "slot", F.posexplode("items").alias("at", "item"))
+    a = json_typed(F.when(F.col("item").startswith("{"), F.col("item")), ASSET_DDL)
+    rows = rows.select("*", a.alias("a"))
+    kind = F.coalesce(*[F.when(F.col(f"a.{k}").isNotNull(), k) for k in ("title", "img", "data")])
+    return rows.select("log_hour", "request_id", "site_domain", "slot", (F.col("at") + 1).alias("position"), kind.alias("kind"),
+                       "a.id", "a.required", F.col("a.title.len").alias("title_len"), F.col("a.img.type").alias("img_type"),
+                       "a.img.wmin", "a.img.hmin", F.col("a.data.type").alias("data_type"), F.col("a.data.len").alias("data_len"))
+
+
+def native_asset_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every asset of every ad slot as a typed row, so that later queries need not parse JSON."""
+    return asset_rows(parsed_slots(read_table(spark, root, "native_requests", NATIVE_IDS_DDL)))
+
+
+def run_native_assets(spark: SparkSession, store: LogStore, anchor: str, hours: int, out: str,
+                      skip_missing: bool = False) -> None:
+    """The scheduled job: write the assets of ``hours`` file hours to ``out/assets``, and the slots
+    without readable assets to ``out/unreadable`` with the reason.
+
+    Both tables are partitioned by ``hour_key`` (epoch seconds of the file hour); a rerun replaces
+    its own hours only, also when they have no rows left.
+    """
+    window = hour_window(anchor, 0, hours)
+    slots = parsed_slots(store.read(spark, "native_requests", NATIVE_IDS_DDL, hours=window, skip_missing=skip_missing))
+    for name, rows in (("assets", asset_rows(slots)), ("unreadable", slots.where("items is null").drop("items"))):
+        replace_partitions(rows.withColumn("hour_key", F.unix_seconds("log_hour")), f"{out}/{name}", "hour_key",
+                           processed=[int(h.timestamp()) for h in window])
+
+
 def run_native_image_sizes(spark: SparkSession, store: LogStore, anchor: str, hours: int,
                            out_path: str, skip_missing: bool = False) -> DataFrame:
     """The scheduled job: ``hours`` file hours from the anchor, written as one TSV, most

@@ -10,6 +10,7 @@ values over all tasks instead of one ``count(DISTINCT)`` per leaf.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -318,6 +319,12 @@ def leaf_profile_by_hour(spark: SparkSession, root: str, table: str = "sparse_re
         .select("log_hour", "schema1d_name", "rows", "records", "elements")
 
 
+def leaf_profile_by_provider_hour(spark: SparkSession, root: str, providers: Sequence[str] = PROVIDERS) -> DataFrame:
+    """The hourly leaf profile of every provider, to see when one stops filling a field."""
+    parts = [leaf_profile_by_hour(spark, root, table).select(F.lit(table).alias("provider"), "*") for table in providers]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def richness_by_provider(spark: SparkSession, root: str, providers: Sequence[str] = PROVIDERS) -> DataFrame:
     """Compare providers (tables) by declared, non-empty and filled leaves, density and levels.
 
