@@ -10,19 +10,35 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.session import path_exists
 from logsift.sources.datasets import LogStore
 
 PROGRESS = "_progress"
+#: About as many rows are sorted and written by one task.
+ROWS_PER_PART = 100_000
+
+
+def _digest(columns: list[str]) -> Column:
+    content = F.to_json(F.struct(*[F.col(f"`{c}`") for c in columns]), {"ignoreNullFields": "false"})
+    return F.unhex(F.sha2(content, 256))
 
 
 def with_digest(rows: DataFrame) -> DataFrame:
     """Add ``hour_key``, the file hour in epoch seconds, and ``row_digest``, equal for equal rows only."""
-    content = F.to_json(F.struct(*[F.col(f"`{c}`") for c in rows.columns]), {"ignoreNullFields": "false"})
-    return rows.withColumns({"hour_key": F.unix_seconds("log_hour"), "row_digest": F.unhex(F.sha2(content, 256))})
+    return rows.withColumns({"hour_key": F.unix_seconds("log_hour"), "row_digest": _digest(rows.columns)})
+
+
+def distinct_rows(rows: DataFrame, parts: int) -> DataFrame:
+    """Each different row once, ``with_digest``, its hour dealt into ``parts`` that can be written as they are.
+
+    Equal rows meet in one part, so whole rows are shuffled only once.
+    """
+    dealt = rows.withColumns({"hour_key": F.unix_seconds("log_hour"), "part": F.pmod(
+        F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]), F.lit(parts))}).repartition("hour_key", "part")
+    return dealt.withColumn("row_digest", _digest(rows.columns)).dropDuplicates(["hour_key", "part", "row_digest"]).drop("part")
 
 
 def _land(table: str, receipts: str):
@@ -31,12 +47,12 @@ def _land(table: str, receipts: str):
         if path_exists(spark, f"{receipt}/_SUCCESS"):
             return  # landed before a restart
         received = batch.groupBy(F.unix_seconds("log_hour").alias("hour_key")).agg(F.count(F.lit(1)).alias("received")).collect()
-        new = with_digest(batch).dropDuplicates(["hour_key", "row_digest"])
+        new = distinct_rows(batch, 1 + max((r["received"] for r in received), default=0) // ROWS_PER_PART)
         if path_exists(spark, table):
             landed = spark.read.schema("row_digest BINARY, hour_key BIGINT").parquet(table)
             new = new.join(landed.where(F.col("hour_key").isin([r["hour_key"] for r in received])),
-                           ["hour_key", "row_digest"], "left_anti")
-        new.hint("rebalance", "hour_key").write.mode("append").partitionBy("hour_key").parquet(table)
+                           ["hour_key", "row_digest"], "left_anti").hint("rebalance", "hour_key")
+        new.write.mode("append").partitionBy("hour_key").parquet(table)
         # The receipt comes last: without it the batch is run again.
         spark.createDataFrame(received, "hour_key BIGINT, received BIGINT").coalesce(1).write.mode("overwrite").parquet(receipt)
     return land

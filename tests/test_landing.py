@@ -73,6 +73,16 @@ def test_a_batch_that_failed_is_landed_once(spark, sf0001, scratch):
     assert spark.read.parquet(table).count() == rows.distinct().count()
 
 
+def test_whole_rows_are_shuffled_once(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "ROWS_PER_PART", 1)
+    rows = spark.read.parquet(f"{sf0001}/imp_conversions.parquet")
+    rows = rows.unionByName(rows)
+    landing._land(f"{scratch}/table", f"{scratch}/receipts")(rows, 0)
+    assert spark.read.parquet(f"{scratch}/table").count() == rows.distinct().count()
+    plan = landing.distinct_rows(rows, 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 def test_digests_tell_null_from_missing(spark):
     rows = spark.createDataFrame([(None, "a", [None, 1]), ("a", None, [None, 1]), ("a", None, [1]), ("a", None, None), ("a", None, [])],
                                  "x string, y string, z array<int>").withColumn("log_hour", F.lit(0).cast("timestamp"))
