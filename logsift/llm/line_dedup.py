@@ -10,96 +10,117 @@ from logsift.session import run_folder
 
 #: Characters of a shingle.
 SHINGLE = 12
-#: Lines are cut into pieces that start this many characters apart, so that long ones take linear time.
-PIECE = 64
-#: Signature bands and rows: lines of similarity 0.8 meet in one band with probability 0.99996 and in
-#: two with 0.9993.
+#: Bytes of a character in the encoding that shingles are cut from: with a fixed width each is found at once.
+WIDTH = 4
+#: Lines of at least this many characters only need the shingles near the signature's points.
+LONG = 128
+#: Signature bands and rows: lines of similarity 0.8 meet in a band with probability 0.99996.
 BANDS, ROWS = 10, 2
-#: Lines of a band with more than this many are only compared if they share a second band.
-CROWDED = 8
+#: Numbers of 64 bits in a sketch; similar pairs of lines up to some thousand characters are told from others by it.
+SKETCH = 16
 
 
-def _pieces(line):
-    """Overlapping pieces that hold every shingle of a line once; leading space does not count."""
-    whole = rf"\A.{{1,{SHINGLE - 1}}}\z"
-    piece = rf"(?s)(?=(.{{{SHINGLE},{PIECE + SHINGLE - 1}}}|{whole})).{{1,{PIECE}}}"
-    return F.regexp_extract_all(F.regexp_replace(line, r"\A\s+", ""), F.lit(piece), F.lit(1))
+def _characters(line):
+    """The characters of a line in ``WIDTH`` bytes each; leading space does not count."""
+    return F.encode(F.regexp_replace(line, r"\A\s+", ""), "UTF-32")
 
 
-def _starts(piece):
-    return F.sequence(F.lit(1), F.greatest(F.length(piece) - (SHINGLE - 1), F.lit(1)))
+def _starts(characters):
+    """Where the shingles start; a line shorter than a shingle is its own only one."""
+    last = F.greatest(F.octet_length(characters) - (SHINGLE - 1) * WIDTH, F.lit(1))
+    return F.sequence(F.lit(1), last, F.lit(WIDTH))
 
 
-def _shingle(piece, start):
-    return F.xxhash64(F.substring(piece, start, F.lit(SHINGLE)))
-
-
-def _shingles(line):
-    """Hashes of the distinct character shingles of a line, one from each position on.
-
-    A line shorter than a shingle is its own only one.
-    """
-    return F.array_distinct(F.flatten(F.transform(_pieces(line), lambda p: F.transform(
-        _starts(p), lambda at: _shingle(p, at)))))
+def _shingle(characters, start):
+    return F.xxhash64(F.substring(characters, start, F.lit(SHINGLE * WIDTH)))
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
     """One key per band for each distinct ``line`` with its ``text``.
 
-    A key holds the shingles nearest to fixed points under exclusive or.
+    A key holds the shingles nearest to fixed points under exclusive or.  All points have the same two
+    leading bits, so in a line that has shingles with these bits no other can be the nearest.
     """
-    # Multiples of the golden ratio spread the points evenly over all signed 64-bit numbers, so that
-    # they pick different shingles.
-    points = [(0x9E3779B97F4A7C15 * (i + 1)) % 2**64 - 2**63 for i in range(BANDS * ROWS)]
-    shingles = (lines.select("line", F.explode(_pieces(F.col("text"))).alias("piece"))
-                .select("line", "piece", F.explode(_starts(F.col("piece"))).alias("start"))
-                .select("line", _shingle(F.col("piece"), F.col("start")).alias("shingle")))
+    # Multiples of the golden ratio spread the points evenly, so that they pick different shingles.
+    points = [(0x9E3779B97F4A7C15 * (i + 1)) % 2**62 for i in range(BANDS * ROWS)]
+    shingles = (lines.select("line", _characters(F.col("text")).alias("characters"))
+                .select("line", "characters", F.explode(_starts(F.col("characters"))).alias("start"))
+                .select("line", (F.octet_length("characters") < LONG * WIDTH).alias("short"),
+                        _shingle(F.col("characters"), F.col("start")).alias("shingle"))
+                .where(F.col("short") | (F.shiftright("shingle", 62) == 0)))
+    # Signed order puts the other half of all numbers first, so the sign is turned.
     least = shingles.groupBy("line").agg(*[
-        F.min(F.col("shingle").bitwiseXOR(F.lit(p))).alias(f"least_{i}") for i, p in enumerate(points)])
+        F.min(F.col("shingle").bitwiseXOR(F.lit(p - 2**63))).alias(f"least_{i}") for i, p in enumerate(points)])
     return least.select("line", F.array(*[
         F.xxhash64(F.lit(b), *[f"least_{i}" for i in range(b * ROWS, (b + 1) * ROWS)]) for b in range(BANDS)])
         .alias("bands"))
 
 
+def _with(value, use):
+    """``use(value)``, with the value computed only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _shingles(line):
+    """Hashes of the distinct character shingles of a line, one from each position on."""
+    return _with(_characters(line), lambda c: F.array_distinct(F.transform(_starts(c), lambda at: _shingle(c, at))))
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs of lines whose shingle sets have at least the given Jaccard similarity."""
-    common = F.size(F.array_intersect("sa", "sb"))
+    def reached(sets):
+        sizes = F.size(sets["a"]) + F.size(sets["b"])
+        return _with(F.size(F.array_intersect(sets["a"], sets["b"])), lambda common: common >= similarity * (sizes - common))
+
+    sets = F.struct(_shingles(F.col("ta")).alias("a"), _shingles(F.col("tb")).alias("b"))
     return (pairs.join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b")
-            .select("a", "b", _shingles(F.col("ta")).alias("sa"), _shingles(F.col("tb")).alias("sb"))
-            .where(common >= similarity * (F.size("sa") + F.size("sb") - common)).select("a", "b"))
+            .where(_with(sets, reached)).select("a", "b"))
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _mixed(members: DataFrame) -> DataFrame:
-    """Size and most frequent root of each ``key`` whose lines are not yet all linked."""
-    return (members.groupBy("key", "root").count().groupBy("key")
-            .agg(F.sum("count").alias("size"), F.max(F.struct("count", "root"))["root"].alias("main"),
-                 F.count("*").alias("roots")).where("roots > 1").drop("roots"))
+def _sketches(texts: DataFrame) -> DataFrame:
+    """The number of shingles of each ``line`` with its text ``t``, and a sketch of them.
+
+    Each shingle flips one bit of the sketch.  So where the sketches of two lines differ in a bit, one
+    of the lines has a shingle that the other lacks.
+    """
+    shingles = texts.select("line", F.explode(_shingles(F.col("t"))).alias("shingle")).select(
+        "line", F.expr("shiftleft(1L, cast(shingle & 63 as int))").alias("bit"),
+        F.expr(f"pmod(shiftright(shingle, 6), {SKETCH})").alias("part"))
+    return shingles.groupBy("line").agg(F.count("*").alias("size"), *[
+        F.bit_xor(F.when(F.col("part") == i, F.col("bit")).otherwise(F.lit(0))).alias(f"bits_{i}") for i in range(SKETCH)])
+
+
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.withColumnsRenamed({c: f"{side}_{c}" for c in rows.columns if c != "band"})
+
+
+def _possible(similarity: float):
+    """Whether two lines with sketches can be similar: no similar pair is ruled out."""
+    sizes = F.col("a_size") + F.col("b_size")
+    apart = sum((F.bit_count(F.col(f"a_bits_{i}").bitwiseXOR(F.col(f"b_bits_{i}"))) for i in range(SKETCH)), F.lit(0))
+    return (1 + similarity) * apart <= (1 - similarity) * sizes + F.lit(1e-6)
 
 
-def _open_pairs(spark: SparkSession, lines: DataFrame, roots: DataFrame, folder: str) -> DataFrame:
-    """All pairs of lines that share a band, or two if it is crowded, and are not linked yet.
+def _open_pairs(shared: DataFrame, sketches: DataFrame, roots: DataFrame, similarity: float, folder: str) -> DataFrame:
+    """The pairs of lines that share a band, are not linked yet and can be similar.
 
     In a family of similar lines nearly all have the same root by now, so only the few others are
     paired with every line.
     """
-    rooted = lines.select("line", "bands").join(roots, F.col("line") == F.col("node"), "left").select(
-        "line", "bands", F.coalesce("root", "line").alias("root"))
-    members = rooted.select("line", "root", "bands", F.explode(F.array_distinct("bands")).alias("key"))
     # The two lines of a band of two have been compared.
-    mixed = stored(_mixed(members).where("size > 2"), f"{folder}/mixed")
-    members = members.join(mixed.select("key", "size"), "key")
-    others = F.transform(F.array_remove("bands", F.col("key")), lambda other: F.xxhash64(
-        F.least("key", other), F.greatest("key", other)))
-    keys = F.when(F.col("size") > CROWDED, others).otherwise(F.array("key"))
-    members = stored(members.select("line", "root", F.explode(keys).alias("key")).distinct(), f"{folder}/members")
-    members = members.join(_mixed(members), "key")
-    outside = members.where("root <> main").select("key", F.col("line").alias("a"), F.col("root").alias("from"))
-    return _ordered(outside.join(members, "key").where("root <> from and (root = main or a < line)")
-                    .select("a", F.col("line").alias("b")))
+    rooted = shared.where("count > 2").join(roots, F.col("line") == F.col("node"), "left").select(
+        "band", "line", F.coalesce("root", "line").alias("root"))
+    # The most frequent root of each band whose lines are not yet all linked.
+    mixed = (rooted.groupBy("band", "root").count().groupBy("band")
+             .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots")).where("roots > 1"))
+    members = stored(rooted.join(mixed.drop("roots"), "band").join(sketches, "line"), f"{folder}/members")
+    return _ordered(_side(members.where("root <> main"), "a").join(_side(members, "b"), "band")
+                    .where("a_root <> b_root and (b_root = b_main or a_line < b_line)").where(_possible(similarity))
+                    .select(F.col("a_line").alias("a"), F.col("b_line").alias("b")))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -134,11 +155,9 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -
     shared = stored(shared, f"{folder}/shared")
     hubs = (shared.join(shared.groupBy("line").agg(F.sum("count").alias("met")), "line")
             .groupBy("band").agg(F.max_by("line", F.struct("met", "line")).alias("hub")))
-    pairs = stored(_ordered(shared.join(hubs, "band").where("line <> hub").select(
-        F.col("line").alias("a"), F.col("hub").alias("b"))), f"{folder}/pairs")
-    drop_stored(spark, folder, "shared")
+    pairs = _ordered(shared.join(hubs, "band").where("line <> hub").select(F.col("line").alias("a"), F.col("hub").alias("b")))
 
-    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(distinct, "line")
+    wanted = (shared.select("line").distinct().join(distinct, "line")
               .select(F.col("place.doc_id").alias("id"), F.col("place._text_key").alias("key"),
                       F.struct("line", "place.at").alias("w"))
               .groupBy("id", "key").agg(F.collect_list("w").alias("w")))
@@ -147,14 +166,17 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -
         .select(F.split("text", "\n").alias("lines"), F.explode("w").alias("w"))
         .select("w.line", F.element_at("lines", F.col("w.at") + 1).alias("t")).dropDuplicates(["line"]))
     found = stored(found, f"{folder}/texts")
-    links = stored(_similar(pairs, found, similarity), f"{folder}/links")
+    sketches = stored(_sketches(found), f"{folder}/sketches")
+    pairs = (pairs.join(_side(sketches, "a"), F.col("a") == F.col("a_line"))
+             .join(_side(sketches, "b"), F.col("b") == F.col("b_line")).where(_possible(similarity)).select("a", "b"))
+    links = stored(_similar(stored(pairs, f"{folder}/pairs"), found, similarity), f"{folder}/links")
     linked = connected_components(spark, links)
-    rest = stored(_open_pairs(spark, distinct, linked, folder), f"{folder}/rest")
+    rest = stored(_open_pairs(shared, sketches, linked, similarity, folder), f"{folder}/rest")
     roots = connected_components(spark, links.unionByName(_similar(rest, found, similarity)))
     grouped = distinct.select("line", "place").join(roots, F.col("line") == F.col("node"), "left").select(
         "line", "place", F.coalesce("root", "line").alias("root"))
     grouped = stored(grouped, f"{folder}/grouped")
-    drop_stored(spark, folder, "lines", "pairs", "texts", "links", "mixed", "members", "rest")
+    drop_stored(spark, folder, "lines", "shared", "pairs", "texts", "sketches", "links", "members", "rest")
     first = grouped.groupBy("root").agg(F.min("place").alias("first"))
     keepers = grouped.join(first, "root").where("place = first").select("place")
     kept = (keepers.groupBy(F.col("place.doc_id").alias("_id"), F.col("place._text_key").alias("_key"))

@@ -179,6 +179,24 @@ def test_lines_of_large_families_equal_all_pairs(spark):
     assert got == set(root)
 
 
+def test_line_sketches_rule_out_only_unlike_pairs(spark):
+    # One line and copies of it with more and more words replaced, made up for the test.
+    rng = random.Random(4)
+    lines = []
+    for i in range(60):
+        words = [f"word{k}" for k in range(80)]
+        for at in rng.sample(range(80), i // 4):
+            words[at] = f"{rng.randrange(10**6)}"
+        lines.append(" ".join(words))
+    sets = [{t[i:i + 12] for i in range(len(t) - 11)} for t in lines]
+    near = {(a, b) for b in range(60) for a in range(b) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    sketches = line_dedup._sketches(spark.createDataFrame(list(enumerate(lines)), "line long, t string")).cache()
+    assert {r.line: r.size for r in sketches.collect()} == {i: len(s) for i, s in enumerate(sets)}
+    pairs = line_dedup._side(sketches, "a").join(line_dedup._side(sketches, "b"), F.expr("a_line < b_line"))
+    left = {tuple(r) for r in pairs.where(line_dedup._possible(0.8)).select("a_line", "b_line").collect()}
+    assert near <= left and len(left - near) < 0.2 * (60 * 59 / 2 - len(near))
+
+
 def test_repeated_passages_equal_brute_force(spark, docs, rows, empty):
     seen, want = {}, []
     order = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0))
