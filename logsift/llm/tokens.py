@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 from itertools import chain, repeat
@@ -14,6 +15,8 @@ from logsift.llm.words import text_bytes
 
 #: Beyond this many words or ids the encoder keeps only words that several slices of text had.
 MOST_WORDS, MOST_IDS = 400_000, 4_000_000
+#: New words encoded in one text.
+JOINED = 500
 #: White space other than space and line feed, as UTF-8.
 _OTHER_SPACE = [bytes([b]) for b in (9, 11, 12, 13, 28, 29, 30, 31)]
 _WIDE_SPACE = [c.encode() for c in map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))]
@@ -60,12 +63,25 @@ def word_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces, np.searchsorted(starts, edges)
 
 
+def _word_edges(tokenizer: Tokenizer) -> tuple[np.ndarray, bool]:
+    """Which ids are at one edge of a word, and whether it is the end.
+
+    The end has a suffix where the vocabulary has one for it; otherwise the start holds the space.
+    """
+    end = json.loads(tokenizer.to_str())["model"].get("end_of_word_suffix")
+    vocabulary = tokenizer.get_vocab()
+    edges = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+    edges[[i for name, i in vocabulary.items() if (name.endswith(end) if end else name.startswith("\u0120"))]] = True
+    return edges, bool(end)
+
+
 class WordEncoder:
     """Encodes texts by looking up words met before."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.edges, self.at_end = _word_edges(self.tokenizer)
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
@@ -86,6 +102,36 @@ class WordEncoder:
         self.ids, ends = self._gather(keep)
         self.starts, self.uses = np.append(0, ends), self.uses[keep] // 2
 
+    def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words not met before in a row, and how many each has.
+
+        Words of letters after a space are encoded many at a time, which takes half as long, and told
+        apart by their edges.  Where the edges do not fit the words, each is encoded alone.
+        """
+        groups, alone = [], []
+        plain = [i for i, w in enumerate(words) if w[0] == " " and w[1:].isalpha()]
+        parts = [plain[i:i + JOINED] for i in range(0, len(plain), JOINED)]
+        joined = self.tokenizer.encode_batch_fast(["".join([words[i] for i in p]) for p in parts], add_special_tokens=False)
+        counts = np.zeros(len(words), np.int64)
+        for part, coded in zip(parts, joined, strict=True):
+            ids = np.array(coded.ids, np.uint32)
+            at = np.flatnonzero(self.edges[ids]) + self.at_end
+            if len(at) != len(part) or (at[-1] != len(ids) if self.at_end else at[0]):
+                alone += part
+                continue
+            counts[part] = np.diff(at, prepend=0) if self.at_end else np.diff(at, append=len(ids))
+            groups.append((part, ids))
+        alone += np.setdiff1d(np.arange(len(words)), plain).tolist()
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in alone], add_special_tokens=False)]
+        counts[alone] = np.fromiter(map(len, found), np.int64, len(found))
+        groups.append((alone, np.fromiter(chain.from_iterable(found), np.uint32, counts[alone].sum())))
+        order = np.concatenate([g for g, _ in groups]).astype(np.int64)
+        ends = np.cumsum(counts[order])
+        starts = np.empty(len(words), np.int64)
+        starts[order] = ends - counts[order]
+        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        return np.concatenate([ids for _, ids in groups])[np.repeat(starts, counts) + within], counts
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has; null is empty."""
         pieces, edges = word_pieces(texts)
@@ -95,12 +141,11 @@ class WordEncoder:
         missing = np.flatnonzero(places < 0)
         if len(missing):
             new = [names[i] for i in missing.tolist()]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            counts = np.fromiter(map(len, found), np.int64, len(found))
+            ids, counts = self._encode_new(new)
             places[missing] = np.arange(len(new)) + len(self.known)
             self.known.update(zip(new, places[missing].tolist(), strict=True))
             self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(counts))
-            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, counts.sum()))
+            self.ids = np.append(self.ids, ids)
             self.uses = np.append(self.uses, np.zeros(len(new), np.int64))
         self.uses[places] += 1
         ids, ends = self._gather(places[np.asarray(coded.indices)])

@@ -212,6 +212,17 @@ def test_repeated_passages_equal_brute_force(spark, docs, rows, empty):
     assert substring_dedup.remove_repeated_passages(spark, empty).count() == 0
 
 
+def test_new_words_are_encoded_as_if_alone():
+    # Words made up for the test; some change under normalisation or look like the mark of a space.
+    words = [" plain", " don't", "\nnext", " \u0958x", " \ufb01ne", " \u0120abc", " a\u0120b", " \u0130x", " caf\u00e9", "first", " 12"]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        for some in (words, words[:1], words[2:3], [" one", " two"]):
+            coder = WordEncoder(tokenizer_path(name))
+            ids, counts = coder._encode_new(some)
+            alone = [coder.tokenizer.encode(w, add_special_tokens=False).ids for w in some]
+            assert counts.tolist() == [len(a) for a in alone] and ids.tolist() == [i for a in alone for i in a]
+
+
 def test_token_files_round_trip(spark, docs, rows, empty, scratch):
     path = tokenizer_path("byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
