@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -54,14 +55,19 @@ def fillings(counts: dict[int, int], room: int, waste: int, most: int = 2000) ->
     larger remaining size could take the place of one of its items, or when an item could be added.
     """
     sizes = sorted((s for s, n in counts.items() if n and s <= room), reverse=True)
+    falling = [-s for s in sizes]
     found, steps = [], 0
 
+    def larger(s: int, left: int, used: Counter) -> bool:
+        """Whether a remaining size could take the place of ``s``."""
+        return any(used[t] < counts[t] for t in sizes[bisect_left(falling, -s - left):bisect_left(falling, -s)])
+
     def extend(chosen: tuple[int, ...], left: int, at: int, open_end: bool = True) -> None:
         nonlocal steps
         steps += 1
         if steps > most:
             return
-        for k in range(at, len(sizes)):
+        for k in range(max(at, bisect_left(falling, -left)), len(sizes)):
             s = sizes[k]
             fit = min(left // s, counts[s])
             open_end = open_end and not fit
@@ -71,8 +77,7 @@ def fillings(counts: dict[int, int], room: int, waste: int, most: int = 2000) ->
                     return
         if open_end and left <= waste:
             used = Counter(chosen)
-            spare = [t for t in sizes if used[t] < counts[t]]
-            if not any(s < t <= s + left for s in used for t in spare):
+            if not any(larger(s, left, used) for s in tuple(used)):
                 found.append((left, chosen))
 
     extend((), room, 0)
