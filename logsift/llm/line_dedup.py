@@ -12,8 +12,6 @@ from logsift.session import run_folder
 SHINGLE = 12
 #: Bytes of a character in the encoding that shingles are cut from: with a fixed width each is found at once.
 WIDTH = 4
-#: Lines of at least this many characters only need the shingles near the signature's points.
-LONG = 128
 #: Signature bands and rows: lines of similarity 0.8 meet in a band with probability 0.99996.
 BANDS, ROWS = 10, 2
 #: Numbers of 64 bits in a sketch; similar pairs of lines up to some thousand characters are told from others by it.
@@ -38,19 +36,16 @@ def _shingle(characters, start):
 def _signatures(lines: DataFrame) -> DataFrame:
     """One key per band for each distinct ``line`` with its ``text``.
 
-    A key holds the shingles nearest to fixed points under exclusive or.  All points have the same two
-    leading bits, so in a line that has shingles with these bits no other can be the nearest.
+    A key holds the shingles nearest to fixed points under exclusive or.
     """
-    # Multiples of the golden ratio spread the points evenly, so that they pick different shingles.
-    points = [(0x9E3779B97F4A7C15 * (i + 1)) % 2**62 for i in range(BANDS * ROWS)]
+    # Multiples of the golden ratio spread the points evenly over all signed 64-bit numbers, so that
+    # they pick different shingles, also in short lines.
+    points = [(0x9E3779B97F4A7C15 * (i + 1)) % 2**64 - 2**63 for i in range(BANDS * ROWS)]
     shingles = (lines.select("line", _characters(F.col("text")).alias("characters"))
                 .select("line", "characters", F.explode(_starts(F.col("characters"))).alias("start"))
-                .select("line", (F.octet_length("characters") < LONG * WIDTH).alias("short"),
-                        _shingle(F.col("characters"), F.col("start")).alias("shingle"))
-                .where(F.col("short") | (F.shiftright("shingle", 62) == 0)))
-    # Signed order puts the other half of all numbers first, so the sign is turned.
+                .select("line", _shingle(F.col("characters"), F.col("start")).alias("shingle")))
     least = shingles.groupBy("line").agg(*[
-        F.min(F.col("shingle").bitwiseXOR(F.lit(p - 2**63))).alias(f"least_{i}") for i, p in enumerate(points)])
+        F.min(F.col("shingle").bitwiseXOR(F.lit(p))).alias(f"least_{i}") for i, p in enumerate(points)])
     return least.select("line", F.array(*[
         F.xxhash64(F.lit(b), *[f"least_{i}" for i in range(b * ROWS, (b + 1) * ROWS)]) for b in range(BANDS)])
         .alias("bands"))

@@ -179,6 +179,15 @@ def test_lines_of_large_families_equal_all_pairs(spark):
     assert got == set(root)
 
 
+def test_short_similar_lines_share_a_band(spark):
+    # Lines of 40 random letters made up for the test, and each without its last four.
+    rng = random.Random(6)
+    whole = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=40)) for _ in range(500)]
+    table = spark.createDataFrame([(2 * i + k, t[:40 - 4 * k]) for i, t in enumerate(whole) for k in (0, 1)], "line long, text string")
+    bands = {r.line: set(r.bands) for r in line_dedup._signatures(table).collect()}
+    assert all(bands[2 * i] & bands[2 * i + 1] for i in range(500))
+
+
 def test_line_sketches_rule_out_only_unlike_pairs(spark):
     # One line and copies of it with more and more words replaced, made up for the test.
     rng = random.Random(4)
