@@ -20,6 +20,11 @@ JOINED = 500
 #: White space other than space and line feed, as UTF-8.
 _OTHER_SPACE = [bytes([b]) for b in (9, 11, 12, 13, 28, 29, 30, 31)]
 _WIDE_SPACE = [c.encode() for c in map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))]
+_WIDE_STARTS = sorted({c[:2] for c in _WIDE_SPACE})
+_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+#: Marks that end a word; an apostrophe can go on with it.
+_MARK[list(b"!#$%&*,.:;?")] = True
 
 
 def tokenizer_path(name: str) -> str:
@@ -27,12 +32,13 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def word_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def word_pieces(texts: pa.Array, special: tuple[bytes, ...] = ()) -> tuple[pa.Array, np.ndarray]:
     """All texts cut into words with the space before them and line feeds, and where each text's pieces start.
 
-    A run of line feeds is cut before its last one.  Both byte-level and word-end BPE vocabularies cut a
-    text at these places too, so encoding the pieces one by one gives the ids of the whole.  A text with
-    other white space, or several spaces in a row, stays one piece.  Null and empty texts have none.
+    A run of line feeds is cut before its last one, and a word before a mark that follows an ASCII letter.
+    Both byte-level and word-end BPE vocabularies cut a text at these places too, so encoding the pieces
+    one by one gives the ids of the whole.  A text with other white space, several spaces in a row or
+    one of the ``special`` tokens stays one piece.  Null and empty texts have none.
     """
     data, edges = text_bytes(texts)
     raw = data.tobytes()
@@ -49,12 +55,14 @@ def word_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     for code in _OTHER_SPACE:
         if code in raw:
             odd |= data == code[0]
-    for code in _WIDE_SPACE:
+    found = tuple(start for start in _WIDE_STARTS if start in raw)
+    for code in (*special, *(c for c in _WIDE_SPACE if c.startswith(found))):
         at = raw.find(code)
         while at >= 0:
             odd[at] = True
             at = raw.find(code, at + len(code))
     cut = first | space | (feed & ~(after_feed & before[2])) | (after_feed & ~feed)
+    cut[1:] |= _LETTER[data[:-1]] & _MARK[data[1:]]
     for text in np.unique(np.searchsorted(edges, np.flatnonzero(odd), "right") - 1).tolist():
         cut[edges[text] + 1:edges[text + 1]] = False
     starts = np.flatnonzero(cut)
@@ -82,6 +90,9 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.edges, self.at_end = _word_edges(self.tokenizer)
+        #: Whether a word has the same ids with and without a space before it.
+        self.free = self.at_end and len({tuple(self.tokenizer.encode(w, add_special_tokens=False).ids) for w in ("a", " a")}) == 1
+        self.special = tuple(t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values())
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
@@ -105,13 +116,18 @@ class WordEncoder:
     def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words not met before in a row, and how many each has.
 
-        Words of letters after a space are encoded many at a time, which takes half as long, and told
-        apart by their edges.  Where the edges do not fit the words, each is encoded alone.
+        Words of letters after a space, or all words of letters if the space does not matter, are encoded
+        many at a time, which takes half as long, and told apart by their edges.  Where the edges do not
+        fit the words, each is encoded alone.
         """
-        groups, alone = [], []
-        plain = [i for i, w in enumerate(words) if w[0] == " " and w[1:].isalpha()]
+        groups = []
+        plain = [i for i, w in enumerate(words) if (w[1:].isalpha() if w[0] == " " else self.free and w.isalpha())]
+        single = np.ones(len(words), bool)
+        single[plain] = False
+        alone = np.flatnonzero(single).tolist()
         parts = [plain[i:i + JOINED] for i in range(0, len(plain), JOINED)]
-        joined = self.tokenizer.encode_batch_fast(["".join([words[i] for i in p]) for p in parts], add_special_tokens=False)
+        between = " " if self.free else ""
+        joined = self.tokenizer.encode_batch_fast([between.join([words[i] for i in p]) for p in parts], add_special_tokens=False)
         counts = np.zeros(len(words), np.int64)
         for part, coded in zip(parts, joined, strict=True):
             ids = np.array(coded.ids, np.uint32)
@@ -121,7 +137,6 @@ class WordEncoder:
                 continue
             counts[part] = np.diff(at, prepend=0) if self.at_end else np.diff(at, append=len(ids))
             groups.append((part, ids))
-        alone += np.setdiff1d(np.arange(len(words)), plain).tolist()
         found = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in alone], add_special_tokens=False)]
         counts[alone] = np.fromiter(map(len, found), np.int64, len(found))
         groups.append((alone, np.fromiter(chain.from_iterable(found), np.uint32, counts[alone].sum())))
@@ -134,9 +149,9 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has; null is empty."""
-        pieces, edges = word_pieces(texts)
+        pieces, edges = word_pieces(texts, self.special)
         coded = pieces.dictionary_encode()
-        names = coded.dictionary.to_pylist()
+        names = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         places = np.fromiter(map(self.known.get, names, repeat(-1)), np.int64, len(names))
         missing = np.flatnonzero(places < 0)
         if len(missing):

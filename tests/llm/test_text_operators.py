@@ -232,6 +232,21 @@ def test_new_words_are_encoded_as_if_alone():
             assert counts.tolist() == [len(a) for a in alone] and ids.tolist() == [i for a in alone for i in a]
 
 
+def test_words_are_encoded_once_whatever_mark_follows():
+    rng = np.random.default_rng(5)
+    parts = ["word", "Älter", "naïve", "don't", "we'll", "x", "7", "42nd", "'s", "'", ".", ",", "!?", "...", "%$#", "”", "<|endoftext|>", "<|",
+             "|>", "a.b", "e.g.", "=\u0338", "e\u0301", " ", " ", " ", " ", "\n", "\n\n", "  ", "\u2003"]
+    texts = ["".join(rng.choice(parts, rng.integers(1, 12))) for _ in range(3000)]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        coder = WordEncoder(tokenizer_path(name))
+        ids, counts = coder.encode(pa.array(texts))
+        alone = [coder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [p.tolist() for p in np.split(ids, np.cumsum(counts)[:-1])] == alone
+        coder = WordEncoder(tokenizer_path(name))
+        coder.encode(pa.array(["a word, a word. A word! a word?"]))
+        assert sorted(coder.known) == sorted(["a", " a", " A", " word", ",", ".", "!", "?"])
+
+
 def test_token_files_round_trip(spark, docs, rows, empty, scratch):
     path = tokenizer_path("byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
