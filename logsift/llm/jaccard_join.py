@@ -9,7 +9,8 @@ share a segment are compared exactly.
   their one-deletion neighbourhoods, and how many empty segments may be left out.
 - Documents with the same shingle set are one node from the start, so copies cost nothing.
 - Nodes that meet in segments form families around shared leaders, which live in homes of bounded
-  size.  Nodes of two homes are compared as whole matrices, instead of writing out every pair.
+  size.  Profiles of the sets rule out most nodes that meet in a home; the others are compared as whole
+  matrices, instead of writing out every pair.
 - In a family too large for one home, all nodes are first compared with its best connected node, the
   pivot.  Those similar to it are linked already and need not meet each other.
 """
@@ -30,7 +31,7 @@ from logsift.llm.words import mix, slices, window_hashes, word_hashes
 from logsift.session import run_folder
 
 #: Groups of shingles counted per document to rule pairs out before their texts are compared.
-PROFILE = 128
+PROFILE = 256
 #: Shingles of the documents that live in one home, and of the visitors compared with it at once.
 HOME_SHINGLES, VISITOR_SHINGLES = 60_000, 500_000
 #: Bits of the filter that picks the texts to compare before they are shuffled; 2 ** 27 are 16 MB.
@@ -164,36 +165,22 @@ def _counts(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, PROFILE)
 
 
-def _home_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per home, the largest count of each profile group and the smallest set.
-
-    A home that spans two batches gives two rows; a visitor then has to fit either.
-    """
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        homes, where = np.unique(np.asarray(batch.column("home")), return_inverse=True)
-        most = np.zeros((len(homes), PROFILE), "<u4")
-        np.maximum.at(most, where, _counts(batch.column("profile")))
-        least = np.full(len(homes), np.iinfo(np.int64).max)
-        np.minimum.at(least, where, np.asarray(batch.column("n_shingles")))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(homes), pa.array([m.tobytes() for m in most], pa.binary()), pa.array(least)],
-            ["home", "most", "least"])
-
-
-def _may_match(percent: int):
-    """Drop visits that cannot lead to a similar pair.
-
-    Group by group, the smaller of the two counts bounds the size of any intersection from above.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = _counts(batch.column("profile"))
-            common = np.minimum(own, _counts(batch.column("most"))).sum(1, dtype=np.int64)
-            union = own.sum(1, dtype=np.int64) + np.maximum(np.asarray(batch.column("least")), common) - common
-            kept = batch.filter(pa.array(100 * common >= percent * union))
-            yield pa.RecordBatch.from_arrays([kept.column("node"), kept.column("home")], ["node", "home"])
+def _with_partners(percent: int):
+    """Keep the nodes of a home that can be similar to a resident, as far as the profiles tell."""
+    def run(table: pa.Table) -> pa.Table:
+        counts, sizes = _counts(table.column("profile")), np.asarray(table.column("n_shingles"))
+        order = np.argsort(sizes, kind="stable")
+        counts, sizes = counts[order], sizes[order]
+        found = np.zeros(len(order), bool)
+        for i in np.flatnonzero(~np.asarray(table.column("visitor"))[order]):
+            low = np.searchsorted(100 * sizes, percent * sizes[i])
+            high = np.searchsorted(percent * sizes, 100 * sizes[i], "right")
+            common = np.minimum(counts[low:high], counts[i]).sum(1, dtype=np.int64)
+            near = 100 * common >= percent * (sizes[low:high] + sizes[i] - common)
+            near[i - low] = False
+            found[low:high] |= near
+            found[i] |= near.any()
+        return table.take(pa.array(order[found])).select(["home", "share", "node", "visitor", "at"])
     return run
 
 
@@ -328,7 +315,7 @@ def similar_groups(spark: SparkSession, docs: DataFrame, width: int = 5, percent
     drop_stored(spark, folder, "led", "large")
 
     # Of two homes that share a key, the nodes of the smaller one visit the other, unless both are near
-    # the same pivot or the profiles rule a node out.
+    # the same pivot.
     keyed = met.join(nodes.select("node", "home", "pivot"), "node").groupBy("key", "home").agg(
         F.first("pivot").alias("pivot"))
     pairs = (keyed.join(keyed.toDF("key", "to", "to_pivot"), "key")
@@ -337,26 +324,26 @@ def similar_groups(spark: SparkSession, docs: DataFrame, width: int = 5, percent
     pairs = (pairs.join(members, "home").join(members.toDF("to", "to_members"), "to")
              .select(F.expr("if(members <= to_members, home, to)").alias("from"),
                      F.expr("if(members <= to_members, to, home)").alias("home")))
-    guests = nodes.select("node", "profile", F.col("home").alias("from"))
-    profiles = (nodes.select("home", "profile", "n_shingles").repartition("home").sortWithinPartitions("home")
-                .mapInArrow(_home_profiles, "home long, most binary, least long"))
-    visits = (guests.join(pairs, "from").drop("from").join(profiles, "home")
-              .mapInArrow(_may_match(percent), "node long, home long").distinct())
-    visits = stored(visits.join(nodes.select("node", "n_shingles", "at"), "node"), f"{folder}/visits")
+    guests = nodes.select("node", "n_shingles", F.col("home").alias("from"))
+    visits = stored(guests.join(pairs, "from").select("node", "home", "n_shingles"), f"{folder}/visits")
 
     drop_stored(spark, folder, "met")
 
-    # Residents are compared with each share of the visitors to their home.
+    # Residents are compared with each share of the visitors to their home: first by their profiles, so that
+    # only the texts of those that can be similar to a resident are read.
     shares = visits.groupBy("home").agg(F.ceil(F.sum("n_shingles") / VISITOR_SHINGLES).alias("shares"))
     alone = nodes.groupBy("home").agg((F.count("*") == 1).alias("alone"))
-    residents = (nodes.join(alone, "home").join(shares, "home", "left")
+    details = nodes.select("node", "at", "n_shingles", "profile")
+    residents = (nodes.select("node", "home", "pivot").join(alone, "home").join(shares, "home", "left")
                  .where("shares is not null or (not alone and pivot is null)")
                  .select("home", F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)).cast("int") - 1))
-                         .alias("share"), "node", F.lit(False).alias("visitor"), "at"))
+                         .alias("share"), "node", F.lit(False).alias("visitor")))
     visitors = visits.join(shares, "home").select(
         "home", F.pmod(F.xxhash64("node"), "shares").cast("int").alias("share"), "node",
-        F.lit(True).alias("visitor"), "at")
-    groups = stored(residents.unionByName(visitors), f"{folder}/groups")
+        F.lit(True).alias("visitor"))
+    groups = residents.unionByName(visitors).join(details, "node").groupBy("home", "share").applyInArrow(
+        _with_partners(percent), "home long, share int, node long, visitor boolean, at struct<doc_id: long, text_key: long>")
+    groups = stored(groups, f"{folder}/groups")
     links = (_with_texts(docs, groups).groupBy("home", "share")
              .applyInArrow(_links(width, percent), "a long, b long"))
 

@@ -93,6 +93,23 @@ def test_a_family_larger_than_its_homes(spark, monkeypatch):
     assert got == {i: root.index(r) for i, r in enumerate(root)}
 
 
+def test_only_texts_that_can_be_similar_are_compared(spark, monkeypatch):
+    # Texts made up for the test: half of each is a passage that all share, and only two are near-copies.
+    rng, compared, with_texts = random.Random(8), [], jaccard_join._with_texts
+    passage = " ".join(words(rng, 60, 10**6))
+    texts = [f"{passage} {' '.join(words(rng, 60, 10**6))}" for _ in range(60)]
+    table = spark.createDataFrame(list(enumerate([*texts, f"{texts[7]} more"])), "doc_id long, text string")
+
+    def spy(docs, groups):
+        compared.append({r["at"].doc_id for r in groups.select("at").collect()})
+        return with_texts(docs, groups)
+
+    monkeypatch.setattr(jaccard_join, "_with_texts", spy)
+    got = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(spark, table).collect()}
+    assert got == {i: i for i in range(60)} | {60: 7}
+    assert compared[-1] == {7, 60}
+
+
 def test_pipeline_keeps_one_row_of_each_group(spark):
     a, b, c = (" ".join(f"{k}{i}" for i in range(60)) for k in "abc")
     table = spark.createDataFrame([(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, b), (3, None), (4, "")],
