@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -170,12 +169,12 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     columns of these names.  Only the text decides the score.  Null and empty texts are scored as
     texts without words.
     """
-    @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for series in texts:
-            batch = pa.RecordBatch.from_arrays([pa.array(series, pa.string())], ["text"])
-            yield pd.Series(np.concatenate([sigmoid(model.logits(*model.rows(*features(part.column("text"))))[0])
-                                            for part in slices([batch])] or [np.zeros(0)]))
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in texts:
+            batch = pa.RecordBatch.from_arrays([column], ["text"])
+            yield pa.array(np.concatenate([sigmoid(model.logits(*model.rows(*features(part.column("text"))))[0])
+                                           for part in slices([batch])] or [np.zeros(0)]), pa.float64())
 
     # Only the text goes to Python; the rows stay where they are.
     return docs.drop("score", "predicted").withColumn("score", score("text")).withColumn(

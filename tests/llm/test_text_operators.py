@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -16,6 +17,7 @@ from logsift.llm import (
 )
 from logsift.llm.components import connected_components
 from logsift.llm.tokens import WordEncoder, tokenizer_path
+from logsift.llm.words import slices
 
 DDL = "doc_id long, text string, lang string, source string, n_chars long, place string, score double"
 
@@ -358,3 +360,14 @@ def test_word_hashes_ignore_batch_edges():
     column = pa.array(["a bb", None, "bb  a", ""])
     both = jaccard_join.document_shingles(column.slice(2, 1), 5)
     assert [s.tolist() for s in both] == [list(jaccard_join.document_shingles(column, 5))[2].tolist()]
+
+
+def test_features_of_many_texts_take_little_memory():
+    batch = pa.RecordBatch.from_pydict({"text": ["some plain words of a text " * 80] * 3000})
+    tracemalloc.start()
+    try:
+        rows = sum(len(quality.features(part.column("text"))[3]) for part in slices([batch]))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 3000 and most < 60e6
