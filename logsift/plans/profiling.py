provider_leaf_matches: shuffle every value once

Symptom: finding fields with shared values shuffled 3.7 times the bytes of the logs it read.
Evidence: values were shuffled once per table and leaf to drop repeats, and all of them again to gather the leaves that hold them: 208 and 164 MB of 372 MB on 0.10 GB.
Fix: the leaves of a value are gathered as bits while the logs are read, so each task merges its values first and one shuffle is enough; texts over 16 bytes are shuffled as digests.
Effect: at 1 GB of input CPU 1230 -> 751 s, shuffle 3.60 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 5480 -> 3252 s, shuffle 20.95 -> 8.51 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 6.07 GB, longest task 30 -> 42 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 1234 -> 735 s, shuffle 3.60 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -351,6 +351,46 @@ def richness_by_provider(spark: SparkSession, root: str, providers: Sequence[str
     return out
 
 
+def _short_key(value: Column) -> Column:
+    """A text's bytes, or half its SHA-256 if they are more than that: equal exactly when the texts are equal."""
+    return (F.when(F.octet_length(value) > 16, F.substring(F.unhex(F.sha2(value, 256)), 1, 16))
+            .otherwise(value.cast("binary")))
+
+
+def _literal_map(entries: dict) -> Column:
+    return F.create_map(*[F.lit(x) for entry in entries.items() for x in entry])
+
+
+def leaf_sets(tables: dict[str, DataFrame]) -> tuple[list[tuple[int, str, str]], DataFrame]:
+    """(id, table, name) of every leaf, and how many values (``n``) exactly the ``leaves`` of a set hold.
+
+    The leaves of a value are kept as bits, so that every task first merges the values it has read and
+    each of these is shuffled once, however many leaves hold it.
+    """
+    names, of_type, values = [], {}, None
+    for provider, df in sorted(tables.items()):
+        leaves = [lf for lf in schema_leaves(df.schema) if not lf.is_map]
+        types, bits = {}, {}
+        for i, lf in enumerate(leaves, len(names)):
+            same = of_type.setdefault(lf.type_name, [])
+            types[lf.name], bits[lf.name] = list(of_type).index(lf.type_name), len(same)
+            same.append(i)
+        names += [(i, provider, lf.name) for i, lf in enumerate(leaves, len(names))]
+        own = value_pairs(df, leaves).select(
+            _literal_map(types)[F.col("leaf")].alias("type"), _literal_map(bits)[F.col("leaf")].alias("bit"),
+            _short_key(F.col("value")).alias("value"))
+        values = own if values is None else values.unionByName(own)
+    # One BIGINT holds the bits of 64 leaves of a type.
+    words = [f"leaves_{w}" for w in range(-(-max(map(len, of_type.values())) // 64))]
+    held = values.groupBy("type", "value").agg(*[
+        F.expr(f"bit_or(CASE WHEN bit DIV 64 = {w} THEN shiftleft(1L, bit % 64) ELSE 0L END)").alias(word)
+        for w, word in enumerate(words)])
+    ids = [F.when((F.col("type") == t) & (F.getbit(words[bit // 64], F.lit(bit % 64)) == 1), F.lit(i))
+           for t, same in enumerate(of_type.values()) for bit, i in enumerate(same)]
+    return names, (held.groupBy("type", *words).agg(F.count(F.lit(1)).alias("n"))
+                   .select(F.array_compact(F.array(*ids)).alias("leaves"), "n"))
+
+
 def matching_leaves(tables: dict[str, DataFrame]) -> DataFrame:
     """Pairs of leaves of different tables that have the same type and share values.
 
@@ -359,19 +399,10 @@ def matching_leaves(tables: dict[str, DataFrame]) -> DataFrame:
     joined with each other value by value.
     """
     spark = next(iter(tables.values())).sparkSession
-    names, values = [], None
-    for provider, df in sorted(tables.items()):
-        leaves = [lf for lf in schema_leaves(df.schema) if not lf.is_map]
-        ids = F.create_map(*[F.lit(v) for i, lf in enumerate(leaves, len(names)) for v in (lf.name, i)])
-        types = F.create_map(*[F.lit(v) for lf in leaves for v in (lf.name, lf.type_name)])
-        names += [(i, provider, lf.name) for i, lf in enumerate(leaves, len(names))]
-        own = value_pairs(df, leaves).distinct().select(
-            ids[F.col("leaf")].alias("leaf"), types[F.col("leaf")].alias("type"), "value")
-        values = own if values is None else values.unionByName(own)
-    sets = (values.groupBy("type", "value").agg(F.sort_array(F.collect_set("leaf")).alias("leaves"))
-            .groupBy("leaves").agg(F.count(F.lit(1)).alias("n")))
-    # A leaf paired with itself gives its number of values.
-    shared = (sets.select(F.posexplode("leaves").alias("at", "a"), "leaves", "n")
+    names, sets = leaf_sets(tables)
+    # A leaf paired with itself gives its number of values.  No set is empty; the outer form only keeps
+    # Spark from checking that for every value before the sets are counted.
+    shared = (sets.select(F.posexplode_outer("leaves").alias("at", "a"), "leaves", "n")
               .select("a", F.explode(F.slice("leaves", F.col("at") + 1, F.size("leaves"))).alias("b"), "n")
               .groupBy("a", "b").agg(F.sum("n").alias("shared")))
     shared = spark.createDataFrame(shared.collect(), "a INT, b INT, shared BIGINT")

@@ -82,3 +82,15 @@ def test_matching_leaves_equal_set_intersections(spark):
             if both:
                 want[x, y] = (len(values[x]), len(values[y]), len(both), len(both) / len(values[x] | values[y]))
     assert got == want
+
+
+def test_values_are_shuffled_once_for_all_leaves(spark):
+    # 70 leaves of one type, more than the bits of one number; rows repeat and are partly or wholly empty.
+    wide = spark.createDataFrame([tuple(range(70)), tuple(range(70)), (None,) * 70], ", ".join(f"c{i} int" for i in range(70)))
+    few = spark.createDataFrame([(63, "63"), (69, None), (None, "")], "n int, t string")
+    tables = {"few": few, "wide": wide}
+    got = sorted((r.leaf_a, r.leaf_b, *r[4:7]) for r in profiling.matching_leaves(tables).collect())
+    assert got == [("n", "c63", 2, 1, 1), ("n", "c69", 2, 1, 1)]
+    _, sets = profiling.leaf_sets(tables)
+    plan = sets._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the values, then the sets
