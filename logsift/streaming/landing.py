@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,13 +47,18 @@ def _land(table: str, receipts: str):
         spark, receipt = batch.sparkSession, f"{receipts}/batch_id={batch_id}"
         if path_exists(spark, f"{receipt}/_SUCCESS"):
             return  # landed before a restart
-        received = batch.groupBy(F.unix_seconds("log_hour").alias("hour_key")).agg(F.count(F.lit(1)).alias("received")).collect()
-        new = distinct_rows(batch, 1 + max((r["received"] for r in received), default=0) // ROWS_PER_PART)
-        if path_exists(spark, table):
-            landed = spark.read.schema("row_digest BINARY, hour_key BIGINT").parquet(table)
-            new = new.join(landed.where(F.col("hour_key").isin([r["hour_key"] for r in received])),
-                           ["hour_key", "row_digest"], "left_anti").hint("rebalance", "hour_key")
-        new.write.mode("append").partitionBy("hour_key").parquet(table)
+        # The counts and the write both use the batch; unless it is kept, each of them reads and parses its files.
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            received = batch.groupBy(F.unix_seconds("log_hour").alias("hour_key")).agg(F.count(F.lit(1)).alias("received")).collect()
+            new = distinct_rows(batch, 1 + max((r["received"] for r in received), default=0) // ROWS_PER_PART)
+            if path_exists(spark, table):
+                landed = spark.read.schema("row_digest BINARY, hour_key BIGINT").parquet(table)
+                new = new.join(landed.where(F.col("hour_key").isin([r["hour_key"] for r in received])),
+                               ["hour_key", "row_digest"], "left_anti").hint("rebalance", "hour_key")
+            new.write.mode("append").partitionBy("hour_key").parquet(table)
+        finally:
+            batch.unpersist()
         # The receipt comes last: without it the batch is run again.
         spark.createDataFrame(received, "hour_key BIGINT, received BIGINT").coalesce(1).write.mode("overwrite").parquet(receipt)
     return land

@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,24 @@ def test_whole_rows_are_shuffled_once(spark, sf0001, scratch, monkeypatch):
     assert plan.count("Exchange ") == 1
 
 
+def test_a_batch_is_read_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    hour, later = datetime(2025, 3, 4, 5), datetime(2025, 3, 4, 6)
+    rows = [("a", [1], hour), ("a", [1], hour), ("a", [1], later), (None, None, hour), (None, None, hour), ("", [], hour)]
+    table, receipts = f"{scratch}/table", f"{scratch}/receipts"
+    for batch_id, more in enumerate(([], [("b", [None], hour)])):  # the second batch repeats the first one's rows
+        batch = spark.sparkContext.parallelize(rows + more, 3).map(counted)
+        landing._land(table, receipts)(spark.createDataFrame(batch, "x string, y array<int>, log_hour timestamp"), batch_id)
+    assert read.value == 6 + 7
+    assert spark.read.parquet(table).count() == 5
+    assert spark.read.parquet(receipts).agg(F.sum("received")).first()[0] == 6 + 7
+
+
 def test_digests_tell_null_from_missing(spark):
     rows = spark.createDataFrame([(None, "a", [None, 1]), ("a", None, [None, 1]), ("a", None, [1]), ("a", None, None), ("a", None, [])],
                                  "x string, y string, z array<int>").withColumn("log_hour", F.lit(0).cast("timestamp"))
